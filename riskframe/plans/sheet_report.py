@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import binning, correlations, digest, insights, metrics, prepare
+from riskframe.operators import binning, correlations, digest, export_checks, insights, metrics, prepare
 from riskframe.sources import load_order_sheet
 
 
@@ -171,3 +171,27 @@ def insight_digest(spark: SparkSession, folder: str) -> DataFrame:
         t["failed_charge_tiers"],
         t["value_bin_extremes"],
     )
+
+
+def _raw_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    return load_order_sheet(spark, f"{folder.rstrip('/')}/order_sheet.parquet")
+
+
+def parse_timestamp_values(spark: SparkSession, folder: str) -> DataFrame:
+    return export_checks.parse_timestamp_values(_raw_sheet(spark, folder))
+
+
+def flag_text_values(spark: SparkSession, folder: str) -> DataFrame:
+    return export_checks.flag_text_values(_raw_sheet(spark, folder))
+
+
+def numeric_text_values(spark: SparkSession, folder: str) -> DataFrame:
+    return export_checks.numeric_text_values(_raw_sheet(spark, folder))
+
+
+def order_sheet_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return export_checks.order_sheet_field_profile(_raw_sheet(spark, folder))
+
+
+def order_sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return export_checks.order_sheet_quarantine(_raw_sheet(spark, folder))
