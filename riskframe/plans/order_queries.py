@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import order_log
+from riskframe.operators import features, order_log
 from riskframe.sources import read_table
 
 
@@ -66,3 +66,35 @@ def chargeback_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def chargeback_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     return disputes_ops.chargeback_lag_profile(current(spark, folder), states(spark, folder))
+
+
+def consumer_age(spark: SparkSession, folder: str) -> DataFrame:
+    return features.consumer_age(current(spark, folder))
+
+
+def order_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return features.order_sequences(current(spark, folder))
+
+
+def lifetime_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return features.lifetime_addresses(current(spark, folder))
+
+
+def address_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return features.address_velocity(current(spark, folder))
+
+
+def failed_charge_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return features.failed_charge_velocity(current(spark, folder), read_table(spark, folder, "failed_charges"))
+
+
+def device_history(spark: SparkSession, folder: str) -> DataFrame:
+    return features.device_history(labeled_orders(spark, folder))
+
+
+def consumer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return features.consumer_history(labeled_orders(spark, folder))
+
+
+def history_features_build(spark: SparkSession, folder: str) -> DataFrame:
+    return features.history_features(labeled_orders(spark, folder), read_table(spark, folder, "failed_charges"))
