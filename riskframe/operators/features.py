@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.stats import safe_rate
-from riskframe.operators.timeline import keyed_running_sums, split_null_keys
+from riskframe.operators.timeline import keyed_running_sums
 
 
 
@@ -46,16 +46,15 @@ def _with_nulls(df: DataFrame, cols: dict[str, str]) -> DataFrame:
 
 
 def _sequence(df: DataFrame, key: str, out: str, next_use: bool = False) -> DataFrame:
-    keys = ["consumer_id", key]
-    ok, missing = split_null_keys(df, keys)
-    done = keyed_running_sums(ok, keys, _order_key(), {out: F.lit(1)}, "created_at",
+    """Position of each order among the consumer's orders on the same ``key`` (null when
+    the key is null), optionally with the time of the next such order."""
+    done = keyed_running_sums(df, ["consumer_id", key], _order_key(), {out: F.lit(1)}, "created_at",
                               next_of="created_at" if next_use else None)
-    done = done.withColumn(out, F.col(out).cast("bigint"))
-    extra = {out: "bigint"}
+    known = F.col(key).isNotNull()
+    done = done.withColumn(out, F.when(known, F.col(out)).cast("bigint"))
     if next_use:
-        done = done.withColumnRenamed("_next_created_at", "_next_address_use")
-        extra["_next_address_use"] = "timestamp_ntz"
-    return done.unionByName(_with_nulls(missing, extra))
+        done = done.withColumn("_next_address_use", F.when(known, F.col("_next_created_at"))).drop("_next_created_at")
+    return done
 
 
 def with_entity_sequences(timed: DataFrame) -> DataFrame:
@@ -71,21 +70,19 @@ def with_device_history(timed: DataFrame) -> DataFrame:
     """Adds device_deliveries (device orders to date, this one included),
     device_prior_chargebacks (earlier disputed orders on the device, any consumer) and
     device_pct_chargeback (their share of earlier orders, 0 without any)."""
-    ok, missing = split_null_keys(timed, ["device_id"])
     done = keyed_running_sums(
-        ok, ["device_id"], _order_key(),
+        timed, ["device_id"], _order_key(),
         {"_dev_n": F.lit(1), "_dev_cb": F.col("received_chargeback")}, "created_at",
     )
+    known = F.col("device_id").isNotNull()
     done = done.select(
         *timed.columns,
-        F.col("_dev_n").cast("bigint").alias("device_deliveries"),
-        (F.col("_dev_cb") - F.col("received_chargeback")).cast("bigint").alias("device_prior_chargebacks"),
-    ).withColumn(
-        "device_pct_chargeback", safe_rate("device_prior_chargebacks", F.col("device_deliveries") - 1)
+        F.when(known, F.col("_dev_n")).cast("bigint").alias("device_deliveries"),
+        F.when(known, F.col("_dev_cb") - F.col("received_chargeback")).cast("bigint").alias("device_prior_chargebacks"),
     )
-    return done.unionByName(
-        _with_nulls(missing, {"device_deliveries": "bigint", "device_prior_chargebacks": "bigint",
-                              "device_pct_chargeback": "double"})
+    return done.withColumn(
+        "device_pct_chargeback",
+        F.when(known, safe_rate("device_prior_chargebacks", F.col("device_deliveries") - 1)),
     )
 
 

@@ -27,20 +27,31 @@ def keyed_running_sums(
     next_of: str | None = None,
     key_min: dict[str, Column] | None = None,
     unit: str = "hour",
+    row_id: str = "delivery_id",
 ) -> DataFrame:
     """Adds, per row, the inclusive running sum of each ``sums`` value over the rows of the
     same ``keys`` ordered by ``order_by`` (which must start with ``ts``).
 
     ``next_of`` adds ``_next_<ts>``: the ``ts`` of the following row of the same keys.
     ``key_min`` adds, per key, the minimum of each given expression over all its rows.
-    Rows must have non-null keys and ``ts``.
+    Rows must have a non-null ``ts``. A row with a null key is its own timeline (its sums
+    are its own values), so null keys never gather into one window; callers null the
+    results they do not want for such rows. ``row_id`` names a unique column for that.
     """
     key_min = key_min or {}
     names = list(sums)
-    tmp = df.withColumn("_chunk", chunk_of(F.col(ts), unit)).withColumns(
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    # Null-free surrogate keys: a row with a null key gets its own id as a solo key.
+    surrogate = {f"_p{i}": F.coalesce(F.col(k), F.lit(0).cast(df.schema[k].dataType)) for i, k in enumerate(keys)}
+    surrogate["_pnull"] = any_null
+    surrogate["_solo"] = F.when(any_null, F.col(row_id)).otherwise(F.lit(0).cast(df.schema[row_id].dataType))
+    pkeys = list(surrogate)
+    tmp = df.withColumns(surrogate).withColumn("_chunk", chunk_of(F.col(ts), unit)).withColumns(
         {f"_v_{n}": c for n, c in sums.items()} | {f"_m_{n}": c for n, c in key_min.items()}
     )
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*order_by)
+    w = Window.partitionBy(*pkeys, "_chunk").orderBy(*order_by)
     local_cols = {f"_l_{n}": F.sum(f"_v_{n}").over(w.rowsBetween(Window.unboundedPreceding, 0)) for n in names}
     if next_of:
         local_cols["_lead"] = F.lead(F.col(next_of)).over(w)
@@ -50,28 +61,20 @@ def keyed_running_sums(
     tot_aggs += [F.min(f"_m_{n}").alias(f"_tm_{n}") for n in key_min]
     if next_of:
         tot_aggs.append(F.min(next_of).alias("_first"))
-    tot = tmp.groupBy(*keys, "_chunk").agg(*tot_aggs)
-    wk = Window.partitionBy(*keys).orderBy("_chunk")
+    tot = tmp.groupBy(*pkeys, "_chunk").agg(*tot_aggs)
+    wk = Window.partitionBy(*pkeys).orderBy("_chunk")
     off_cols = [F.coalesce(F.sum(f"_t_{n}").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_o_{n}") for n in names]
-    off_cols += [F.min(f"_tm_{n}").over(Window.partitionBy(*keys)).alias(n) for n in key_min]
+    off_cols += [F.min(f"_tm_{n}").over(Window.partitionBy(*pkeys)).alias(n) for n in key_min]
     if next_of:
         off_cols.append(F.lead("_first").over(wk).alias("_next_chunk_first"))
     # Co-partition the per-chunk offsets with the windowed rows so the join does not
     # reshuffle the rows by entity alone.
-    off = tot.select(*keys, "_chunk", *off_cols).repartition(*keys, "_chunk")
-    out = local.join(off, [*keys, "_chunk"])
+    off = tot.select(*pkeys, "_chunk", *off_cols).repartition(*pkeys, "_chunk")
+    out = local.join(off, [*pkeys, "_chunk"])
     out = out.withColumns({n: F.col(f"_l_{n}") + F.col(f"_o_{n}") for n in names})
     if next_of:
         out = out.withColumn(f"_next_{next_of}", F.coalesce(F.col("_lead"), F.col("_next_chunk_first")))
-    helpers = ["_chunk", "_lead", "_next_chunk_first"]
+    helpers = ["_chunk", "_lead", "_next_chunk_first", *pkeys]
     helpers += [f"_{p}_{n}" for n in names for p in ("v", "l", "o")]
     helpers += [f"_m_{n}" for n in key_min]
     return out.drop(*helpers)
-
-
-def split_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows whose keys are all present, and the rest (which must not form one window)."""
-    ok = F.lit(True)
-    for k in keys:
-        ok = ok & F.col(k).isNotNull()
-    return df.where(ok), df.where(~ok)

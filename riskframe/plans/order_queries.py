@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import features, order_log
+from riskframe.operators import features, monitoring, order_log, profiles, rules
+from riskframe.session import cut_lineage
 from riskframe.sources import read_table
 
 
@@ -98,3 +99,116 @@ def consumer_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_features_build(spark: SparkSession, folder: str) -> DataFrame:
     return features.history_features(labeled_orders(spark, folder), read_table(spark, folder, "failed_charges"))
+
+
+def enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched order table (history_features_build), checkpointed once so the rule
+    and monitoring plans built on it start from stored rows."""
+    return cut_lineage(history_features_build(spark, folder))
+
+
+def _flags_with(spark: SparkSession, folder: str, keep: list[str]) -> DataFrame:
+    return rules.risk_rule_flags(enriched(spark, folder), keep=keep)
+
+
+def flag_hot_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.flag_hot_windows(labeled_orders(spark, folder))
+
+
+def flag_failed_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.flag_failed_payments(failed_charge_velocity(spark, folder))
+
+
+def flag_address_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    cur = current(spark, folder)
+    feats = features.address_velocity(cur).join(features.lifetime_addresses(cur), "delivery_id")
+    return rules.flag_address_velocity(feats)
+
+
+def flag_risky_device(spark: SparkSession, folder: str) -> DataFrame:
+    lab = labeled_orders(spark, folder)
+    return rules.flag_risky_device(features.device_history(lab), lab)
+
+
+def flag_high_score(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.flag_high_score(current(spark, folder))
+
+
+def flag_high_value(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.flag_high_value(current(spark, folder))
+
+
+def flag_risky_platform(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.flag_risky_platform(labeled_orders(spark, folder))
+
+
+def risk_rule_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.risk_rule_flags(enriched(spark, folder))
+
+
+def rule_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.rule_recommendations(risk_rule_flags(spark, folder), read_table(spark, folder, "rule_catalog"))
+
+
+def rule_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.rule_performance(_flags_with(spark, folder, ["is_fraudulent_chargeback"]))
+
+
+def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.rule_overlap(risk_rule_flags(spark, folder))
+
+
+def review_queue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.review_queue_by_hour(_flags_with(spark, folder, ["created_at", "is_fraudulent_chargeback"]))
+
+
+def rate_by_risk_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.rate_by_risk_tier(enriched(spark, folder))
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.threshold_sweep(labeled_orders(spark, folder))
+
+
+def score_threshold_optimize(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.score_threshold_optimize(labeled_orders(spark, folder))
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.score_calibration(labeled_orders(spark, folder))
+
+
+def weekly_chargeback_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.weekly_chargeback_cost(labeled_orders(spark, folder))
+
+
+def consumer_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.consumer_risk_profile(labeled_orders(spark, folder), read_table(spark, folder, "failed_charges"))
+
+
+def device_sharing(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.device_sharing(labeled_orders(spark, folder))
+
+
+def new_address_first_order_risk(spark: SparkSession, folder: str) -> DataFrame:
+    lab = labeled_orders(spark, folder)
+    seq = features.order_sequences(lab).join(lab.select("delivery_id", "is_fraudulent_chargeback"), "delivery_id")
+    return profiles.new_address_first_order_risk(seq)
+
+
+def consumer_age_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    lab = labeled_orders(spark, folder)
+    aged = features.consumer_age(lab).join(lab.select("delivery_id", "is_fraudulent_chargeback"), "delivery_id")
+    return profiles.consumer_age_cohorts(aged)
+
+
+def approx_daily_distinct_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_daily_distinct_entities(current(spark, folder))
+
+
+def approx_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_value_deciles(current(spark, folder))
+
+
+def score_outcome_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.score_outcome_feedback(labeled_orders(spark, folder))

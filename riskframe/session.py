@@ -40,3 +40,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Makes sure reliable checkpoints have a home and returns it.
+
+    Uses the context's checkpoint folder, else ``spark.checkpoint.dir``. Only a local-mode
+    session (one machine, nothing to lose to a failed executor) without either gets a
+    fresh scratch folder; a cluster session without one is an error.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+    elif sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-checkpoints-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    return sc.getCheckpointDir()
+
+
+def cut_lineage(df):
+    """Materializes a DataFrame into reliable checkpoint storage and returns the re-read
+    result, so later plans start from stored rows instead of re-planning their lineage.
+    Survives executor loss, unlike local checkpoints."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
