@@ -78,8 +78,9 @@ def dispute_outcomes_by_reason(states: DataFrame) -> DataFrame:
     )
 
 
-def chargeback_labels(current: DataFrame, states: DataFrame) -> DataFrame:
-    """Per current order: disputed or not, fraud label, chargeback cost and dispute count.
+def with_chargeback_labels(current: DataFrame, states: DataFrame) -> DataFrame:
+    """Current orders with received_chargeback, is_fraudulent_chargeback, chargeback_cost
+    and disputes attached.
 
     Disputes are reduced to one row per delivery before meeting the orders, so the join is
     one-to-one. Cost: won disputes cost 0; others cost amount + fee, a missing amount
@@ -87,26 +88,30 @@ def chargeback_labels(current: DataFrame, states: DataFrame) -> DataFrame:
     """
     won = F.col("status") == "won"
     per_delivery = states.groupBy("delivery_id").agg(
-        F.count(F.lit(1)).alias("disputes"),
-        F.max("is_fraud").alias("any_fraud"),
-        F.sum(F.when(won, F.lit(0)).when(F.col("amount").isNotNull(), F.col("amount") + F.col("fee"))).alias("known_cost"),
-        F.sum(F.when(~won & F.col("amount").isNull(), F.col("fee"))).alias("gov_fees"),
-        F.count(F.when(~won & F.col("amount").isNull(), F.lit(1))).alias("gov_disputes"),
+        F.count(F.lit(1)).alias("_disputes"),
+        F.max("is_fraud").alias("_any_fraud"),
+        F.sum(F.when(won, F.lit(0)).when(F.col("amount").isNotNull(), F.col("amount") + F.col("fee"))).alias("_known_cost"),
+        F.sum(F.when(~won & F.col("amount").isNull(), F.col("fee"))).alias("_gov_fees"),
+        F.count(F.when(~won & F.col("amount").isNull(), F.lit(1))).alias("_gov_disputes"),
     )
-    joined = current.select("delivery_id", "gov").join(per_delivery, "delivery_id", "left")
-    has = F.col("disputes").isNotNull()
-    need_gov = F.col("gov_disputes") > 0
+    joined = current.join(per_delivery, "delivery_id", "left")
+    has = F.col("_disputes").isNotNull()
     cost = F.when(~has, F.lit(None)).when(
-        need_gov,
-        F.coalesce(F.col("known_cost"), F.lit(0)) + F.col("gov_fees") + F.col("gov") * F.col("gov_disputes"),
-    ).otherwise(F.col("known_cost"))
-    return joined.select(
-        "delivery_id",
-        F.when(has, 1).otherwise(0).cast("int").alias("received_chargeback"),
-        F.coalesce(F.col("any_fraud"), F.lit(0)).cast("int").alias("is_fraudulent_chargeback"),
-        cost.cast("bigint").alias("chargeback_cost"),
-        F.coalesce(F.col("disputes"), F.lit(0)).cast("int").alias("disputes"),
-    )
+        F.col("_gov_disputes") > 0,
+        F.coalesce(F.col("_known_cost"), F.lit(0)) + F.col("_gov_fees") + F.col("gov") * F.col("_gov_disputes"),
+    ).otherwise(F.col("_known_cost"))
+    labels = {
+        "received_chargeback": F.when(has, 1).otherwise(0).cast("int"),
+        "is_fraudulent_chargeback": F.coalesce(F.col("_any_fraud"), F.lit(0)).cast("int"),
+        "chargeback_cost": cost.cast("bigint"),
+        "disputes": F.coalesce(F.col("_disputes"), F.lit(0)).cast("int"),
+    }
+    return joined.select(*current.columns, *[c.alias(n) for n, c in labels.items()])
+
+
+def chargeback_labels(current: DataFrame, states: DataFrame) -> DataFrame:
+    """Per current order: disputed or not, fraud label, chargeback cost and dispute count."""
+    return with_chargeback_labels(current.select("delivery_id", "gov"), states).drop("gov")
 
 
 def chargeback_lag_profile(current: DataFrame, states: DataFrame) -> DataFrame:

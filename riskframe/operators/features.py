@@ -36,15 +36,6 @@ def _order_key() -> list[Column]:
     return [F.col("created_at"), F.col("delivery_id")]
 
 
-def split_timed(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Orders with a time (placed on timelines) and without (features stay null)."""
-    return orders.where(F.col("created_at").isNotNull()), orders.where(F.col("created_at").isNull())
-
-
-def _with_nulls(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    return df.withColumns({c: F.lit(None).cast(t) for c, t in cols.items()})
-
-
 def _sequence(df: DataFrame, key: str, out: str, next_use: bool = False) -> DataFrame:
     """Position of each order among the consumer's orders on the same ``key`` (null when
     the key is null), optionally with the time of the next such order."""
@@ -57,32 +48,35 @@ def _sequence(df: DataFrame, key: str, out: str, next_use: bool = False) -> Data
     return done
 
 
-def with_entity_sequences(timed: DataFrame) -> DataFrame:
-    """Adds cx_address_order_num, cx_device_order_num and cx_card_order_num (the order's
-    position among the consumer's orders on that address, device or card, from 1), and
-    the time of the next use of the same address by the consumer."""
-    df = _sequence(timed, "address_id", "cx_address_order_num", next_use=True)
-    df = _sequence(df, "device_id", "cx_device_order_num")
-    return _sequence(df, "card_id", "cx_card_order_num")
+def address_sequence(timed: DataFrame) -> DataFrame:
+    """Adds cx_address_order_num (position among the consumer's orders to that address)
+    and the time of the consumer's next order to the same address."""
+    return _sequence(timed, "address_id", "cx_address_order_num", next_use=True)
 
 
-def with_device_history(timed: DataFrame) -> DataFrame:
-    """Adds device_deliveries (device orders to date, this one included),
+def entity_sequence(timed: DataFrame, key: str, out: str) -> DataFrame:
+    """delivery_id with the order's position among the consumer's orders on ``key``."""
+    return _sequence(timed.select("delivery_id", "consumer_id", "created_at", key), key, out).select("delivery_id", out)
+
+
+def device_history_table(timed: DataFrame) -> DataFrame:
+    """delivery_id with device_deliveries (device orders to date, this one included),
     device_prior_chargebacks (earlier disputed orders on the device, any consumer) and
     device_pct_chargeback (their share of earlier orders, 0 without any)."""
+    base = timed.select("delivery_id", "created_at", "device_id", "received_chargeback")
     done = keyed_running_sums(
-        timed, ["device_id"], _order_key(),
+        base, ["device_id"], _order_key(),
         {"_dev_n": F.lit(1), "_dev_cb": F.col("received_chargeback")}, "created_at",
     )
     known = F.col("device_id").isNotNull()
     done = done.select(
-        *timed.columns,
+        "delivery_id",
         F.when(known, F.col("_dev_n")).cast("bigint").alias("device_deliveries"),
         F.when(known, F.col("_dev_cb") - F.col("received_chargeback")).cast("bigint").alias("device_prior_chargebacks"),
     )
     return done.withColumn(
         "device_pct_chargeback",
-        F.when(known, safe_rate("device_prior_chargebacks", F.col("device_deliveries") - 1)),
+        F.when(F.col("device_deliveries").isNotNull(), safe_rate("device_prior_chargebacks", F.col("device_deliveries") - 1)),
     )
 
 
@@ -129,7 +123,7 @@ def with_consumer_timeline(timed: DataFrame, failures: DataFrame | None = None)
     always cx_order_num and consumer_age_days; ccr_past_deliveries,
     ccr_chargeback_deliveries and cx_pct_chargeback when received_chargeback is present;
     cx_unique_addresses and unique_address_past_1day/7day when cx_address_order_num and
-    _next_address_use are present (``with_entity_sequences``); fail_charges_1hr/1d/7d
+    _next_address_use are present (``address_sequence``); fail_charges_1hr/1d/7d
     when ``failures`` is given.
     """
     has_cb = "received_chargeback" in timed.columns
@@ -185,88 +179,104 @@ HISTORY_COLUMNS = [
     "ccr_past_deliveries", "ccr_chargeback_deliveries", "cx_pct_chargeback",
 ]
 
-HISTORY_TYPES = {
-    "consumer_age_days": "int", "device_pct_chargeback": "double", "cx_pct_chargeback": "double",
-}
+_TIMELINE_BASE = ["delivery_id", "consumer_id", "created_at", "address_id", "received_chargeback"]
 
 
-def history_features(labeled: DataFrame, failures: DataFrame) -> DataFrame:
-    """The enriched order table: each labeled current order with all history features."""
-    timed, untimed = split_timed(labeled)
-    df = with_entity_sequences(timed)
-    df = with_device_history(df)
-    df = with_consumer_timeline(df, failures)
-    feature_cols = [c for c in HISTORY_COLUMNS if c not in labeled.columns]
-    untimed = _with_nulls(untimed, {c: HISTORY_TYPES.get(c, "bigint") for c in feature_cols})
-    return df.select(*HISTORY_COLUMNS).unionByName(untimed.select(*HISTORY_COLUMNS))
+def _timed_base(orders: DataFrame, cols: list[str]) -> DataFrame:
+    return orders.where(F.col("created_at").isNotNull()).select(*cols)
+
 
+def _attach(orders: DataFrame, keep: list[str], *tables: DataFrame) -> DataFrame:
+    """Left-joins per-order feature tables to the orders by delivery_id (orders without a
+    time, absent from the tables, get nulls)."""
+    out = orders.select(*keep)
+    for t in tables:
+        out = out.join(t, "delivery_id", "left")
+    return out
+
+
+def history_features(labeled: DataFrame, failures: DataFrame) -> DataFrame:
+    """The enriched order table: each labeled current order with all history features.
 
-def _finish(timed_result: DataFrame, untimed: DataFrame, cols: list[str], types: dict[str, str]) -> DataFrame:
-    untimed = _with_nulls(untimed, {c: t for c, t in types.items()})
-    return timed_result.select(*cols).unionByName(untimed.select(*cols))
+    Each entity pass reads the same narrow timed-order base and yields a narrow table
+    keyed by delivery_id; the tables are joined back to the orders on that uniform key.
+    """
+    base = _timed_base(labeled, ["delivery_id", "consumer_id", "created_at", "device_id", "address_id",
+                                 "card_id", "received_chargeback"])
+    by_address = address_sequence(base.select(*_TIMELINE_BASE))
+    consumer = with_consumer_timeline(by_address, failures).drop(
+        "consumer_id", "created_at", "address_id", "received_chargeback", "_next_address_use"
+    )
+    device_seq = entity_sequence(base, "device_id", "cx_device_order_num")
+    card_seq = entity_sequence(base, "card_id", "cx_card_order_num")
+    device = device_history_table(base)
+    keep = [c for c in HISTORY_COLUMNS if c in labeled.columns]
+    return _attach(labeled, keep, consumer, device_seq, card_seq, device).select(*HISTORY_COLUMNS)
 
 
 def consumer_age(current: DataFrame) -> DataFrame:
     """Days from the consumer's first order date to each order's date."""
-    timed, untimed = split_timed(current.select("delivery_id", "consumer_id", "created_at"))
-    res = with_consumer_timeline(timed)
-    return _finish(res, untimed, ["delivery_id", "consumer_id", "consumer_age_days"], {"consumer_age_days": "int"})
+    res = with_consumer_timeline(_timed_base(current, ["delivery_id", "consumer_id", "created_at"]))
+    return _attach(current, ["delivery_id", "consumer_id"], res.select("delivery_id", "consumer_age_days"))
 
 
 def order_sequences(current: DataFrame) -> DataFrame:
     """The order's position among the consumer's orders overall and on its device,
     address and card."""
-    cols = ["delivery_id", "consumer_id", "created_at", "device_id", "address_id", "card_id"]
-    timed, untimed = split_timed(current.select(*cols))
-    res = with_consumer_timeline(with_entity_sequences(timed).drop("_next_address_use"))
-    out = ["delivery_id", "cx_order_num", "cx_device_order_num", "cx_address_order_num", "cx_card_order_num"]
-    return _finish(res, untimed, out, {c: "bigint" for c in out[1:]})
+    base = _timed_base(current, ["delivery_id", "consumer_id", "created_at", "device_id", "address_id", "card_id"])
+    overall = with_consumer_timeline(base.select("delivery_id", "consumer_id", "created_at")).select(
+        "delivery_id", "cx_order_num")
+    tables = [
+        overall,
+        entity_sequence(base, "device_id", "cx_device_order_num"),
+        entity_sequence(base, "address_id", "cx_address_order_num"),
+        entity_sequence(base, "card_id", "cx_card_order_num"),
+    ]
+    return _attach(current, ["delivery_id"], *tables)
 
 
-def _address_timeline(current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    timed, untimed = split_timed(current.select("delivery_id", "consumer_id", "created_at", "address_id"))
-    df = _sequence(timed, "address_id", "cx_address_order_num", next_use=True)
-    return with_consumer_timeline(df), untimed
+def _address_timeline(current: DataFrame) -> DataFrame:
+    base = _timed_base(current, ["delivery_id", "consumer_id", "created_at", "address_id"])
+    return with_consumer_timeline(address_sequence(base))
 
 
 def lifetime_addresses(current: DataFrame) -> DataFrame:
     """Distinct addresses the consumer used up to and including each order."""
-    res, untimed = _address_timeline(current)
-    return _finish(res, untimed, ["delivery_id", "cx_unique_addresses"], {"cx_unique_addresses": "bigint"})
+    res = _address_timeline(current).select("delivery_id", "cx_unique_addresses")
+    return _attach(current, ["delivery_id"], res)
 
 
 def address_velocity(current: DataFrame) -> DataFrame:
     """Distinct addresses the consumer used in the 24 hours and 7 days up to each order."""
-    res, untimed = _address_timeline(current)
-    out = ["delivery_id", "unique_address_past_1day", "unique_address_past_7day"]
-    return _finish(res, untimed, out, {c: "bigint" for c in out[1:]})
+    res = _address_timeline(current).select("delivery_id", "unique_address_past_1day", "unique_address_past_7day")
+    return _attach(current, ["delivery_id"], res)
+
+
+def address_features(current: DataFrame) -> DataFrame:
+    """Lifetime and windowed distinct-address counts together, from one timeline pass."""
+    res = _address_timeline(current).select(
+        "delivery_id", "cx_unique_addresses", "unique_address_past_1day", "unique_address_past_7day")
+    return _attach(current, ["delivery_id"], res)
 
 
 def failed_charge_velocity(current: DataFrame, failures: DataFrame) -> DataFrame:
     """Failed charges of the consumer in the hour, day and week before each order."""
-    timed, untimed = split_timed(current.select("delivery_id", "consumer_id", "created_at"))
-    res = with_consumer_timeline(timed, failures)
-    out = ["delivery_id", "fail_charges_1hr", "fail_charges_1d", "fail_charges_7d"]
-    return _finish(res, untimed, out, {c: "bigint" for c in out[1:]})
+    res = with_consumer_timeline(_timed_base(current, ["delivery_id", "consumer_id", "created_at"]), failures)
+    return _attach(current, ["delivery_id"],
+                   res.select("delivery_id", "fail_charges_1hr", "fail_charges_1d", "fail_charges_7d"))
 
 
 def device_history(labeled: DataFrame) -> DataFrame:
     """The device's deliveries to date and its prior chargeback count and share."""
-    cols = ["delivery_id", "consumer_id", "created_at", "device_id", "received_chargeback"]
-    timed, untimed = split_timed(labeled.select(*cols))
-    res = with_device_history(timed)
-    out = ["delivery_id", "device_deliveries", "device_prior_chargebacks", "device_pct_chargeback"]
-    return _finish(res, untimed, out, {"device_deliveries": "bigint", "device_prior_chargebacks": "bigint",
-                                       "device_pct_chargeback": "double"})
+    base = _timed_base(labeled, ["delivery_id", "created_at", "device_id", "received_chargeback"])
+    return _attach(labeled, ["delivery_id"], device_history_table(base))
 
 
 def consumer_history(labeled: DataFrame) -> DataFrame:
     """The consumer's earlier deliveries, earlier chargebacks and their ratio."""
-    timed, untimed = split_timed(labeled.select("delivery_id", "consumer_id", "created_at", "received_chargeback"))
-    res = with_consumer_timeline(timed)
-    out = ["delivery_id", "ccr_past_deliveries", "ccr_chargeback_deliveries", "cx_pct_chargeback"]
-    return _finish(res, untimed, out, {"ccr_past_deliveries": "bigint", "ccr_chargeback_deliveries": "bigint",
-                                       "cx_pct_chargeback": "double"})
+    res = with_consumer_timeline(_timed_base(labeled, ["delivery_id", "consumer_id", "created_at", "received_chargeback"]))
+    return _attach(labeled, ["delivery_id"],
+                   res.select("delivery_id", "ccr_past_deliveries", "ccr_chargeback_deliveries", "cx_pct_chargeback"))
 
 
 def _reference_sql() -> dict[str, str]:

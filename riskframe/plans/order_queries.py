@@ -32,9 +32,7 @@ def labels(spark: SparkSession, folder: str, current_orders: DataFrame | None =
 
 def labeled_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders with received_chargeback, is_fraudulent_chargeback, chargeback_cost."""
-    cur = current(spark, folder)
-    lab = disputes_ops.chargeback_labels(cur, states(spark, folder)).drop("disputes")
-    return cur.join(lab, "delivery_id")
+    return disputes_ops.with_chargeback_labels(current(spark, folder), states(spark, folder)).drop("disputes")
 
 
 def order_log_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +118,7 @@ def flag_failed_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_address_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current(spark, folder)
-    feats = features.address_velocity(cur).join(features.lifetime_addresses(cur), "delivery_id")
-    return rules.flag_address_velocity(feats)
+    return rules.flag_address_velocity(features.address_features(current(spark, folder)))
 
 
 def flag_risky_device(spark: SparkSession, folder: str) -> DataFrame:
