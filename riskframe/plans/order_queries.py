@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import features, monitoring, order_log, profiles, rules
+from riskframe.operators import clusters, features, monitoring, order_log, profiles, rules
 from riskframe.session import cut_lineage
 from riskframe.sources import read_table
 
@@ -208,3 +208,7 @@ def approx_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_outcome_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.score_outcome_feedback(labeled_orders(spark, folder))
+
+
+def linked_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.linked_account_clusters(current(spark, folder))
