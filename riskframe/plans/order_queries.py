@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import clusters, features, monitoring, order_log, profiles, rules
-from riskframe.session import cut_lineage
+from riskframe.operators import bursts, clusters, features, monitoring, order_log, profiles, rules
+from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import read_table
+from riskframe.streaming import failed_charges as failed_charges_stream
+from riskframe.streaming import order_stream
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,3 +214,21 @@ def score_outcome_feedback(spark: SparkSession, folder: str) -> DataFrame:
 
 def linked_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.linked_account_clusters(current(spark, folder))
+
+
+def card_testing_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return bursts.card_testing_bursts(read_table(spark, folder, "failed_charges"))
+
+
+def failed_charge_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the hourly decline-count stream over the charge file to its end in a fresh
+    work folder and returns the published counts."""
+    work = scratch_path(spark, "failed-charge-hourly")
+    return failed_charges_stream.run_hourly_decline_counts(spark, f"{folder.rstrip('/')}/failed_charges.parquet", work)
+
+
+def order_stream_daily_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the daily order-trend stream over the order log to its end in a fresh work
+    folder and returns the published daily table."""
+    work = scratch_path(spark, "order-stream-daily")
+    return order_stream.run_daily_order_trends(spark, f"{folder.rstrip('/')}/order_log.parquet", work)
