@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import bursts, clusters, features, monitoring, order_log, profiles, rules
+from riskframe.operators import bursts, clusters, features, model, monitoring, order_log, profiles, rules
 from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import read_table
 from riskframe.streaming import failed_charges as failed_charges_stream
@@ -232,3 +232,16 @@ def order_stream_daily_trends(spark: SparkSession, folder: str) -> DataFrame:
     folder and returns the published daily table."""
     work = scratch_path(spark, "order-stream-daily")
     return order_stream.run_daily_order_trends(spark, f"{folder.rstrip('/')}/order_log.parquet", work)
+
+
+def train_fraud_model(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Trains and scores the fraud model, saving the model and its areas under the ROC
+    curve (model and third-party score alone) under ``out_root``."""
+    scored, aucs = model.train_and_score(enriched(spark, folder), f"{out_root}/model")
+    spark.createDataFrame(sorted(aucs.items()), "metric string, value double").coalesce(1).write.mode(
+        "overwrite").parquet(f"{out_root}/metrics")
+    return scored
+
+
+def fraud_model_train(spark: SparkSession, folder: str) -> DataFrame:
+    return train_fraud_model(spark, folder, scratch_path(spark, "fraud-model"))
