@@ -72,3 +72,34 @@ def cut_lineage(df):
     Survives executor loss, unlike local checkpoints."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package=None) -> None:
+    """Makes a Python package importable in executor Python workers (once per context).
+
+    Jobs that run Python on executors (pandas functions) call this, so they also work when
+    the package is on the driver's path only; the zip travels through ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    if package is None:
+        import riskframe as package
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    key = (id(spark.sparkContext), root)
+    if key in _SHIPPED:
+        return
+    base = os.path.dirname(root)
+    path = os.path.join(tempfile.mkdtemp(prefix="pkg-"), f"{os.path.basename(root)}.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(key)

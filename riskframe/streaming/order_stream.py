@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.order_log import TIE_BREAK
+from riskframe.session import ship_package
 from riskframe.sources.versioned import read_version
 from riskframe.streaming.common import add_batch, file_stream, run_to_end
 
@@ -124,6 +125,7 @@ def run_daily_order_trends(
 ) -> DataFrame:
     """Processes every order-log file available under ``source`` (resuming from the
     checkpoints under ``work_root``) and returns the daily figures."""
+    ship_package(spark)
     rows = _prepared(file_stream(spark, source, ORDER_LOG_SCHEMA, files_per_batch))
     deltas = rows.groupBy("delivery_id").applyInPandasWithState(
         _track_delivery, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
