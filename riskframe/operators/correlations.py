@@ -55,16 +55,17 @@ def top_predictors(correlations: DataFrame, k: int = 20, by: str = "strength") -
     ``by="strength"`` picks the highest absolute correlations (nulls last, ties by name);
     ``by="schema"`` picks the first k fields in schema order instead.
     """
+    # Rank on 12 decimals so mathematically equal correlations (a field and its rescaled
+    # copy) tie exactly and fall back to the name order.
+    r = F.round("correlation", 12)
     if by == "strength":
-        chosen = correlations.orderBy(
-            F.abs("correlation").desc_nulls_last(), F.col("feature").asc()
-        ).limit(k)
+        chosen = correlations.orderBy(F.abs(r).desc_nulls_last(), F.col("feature").asc()).limit(k)
     elif by == "schema":
         chosen = correlations.orderBy("position").limit(k)
     else:
         raise ValueError("by must be 'strength' or 'schema'")
     # At most k rows reach this window, so a single ordering partition is bounded.
-    w = Window.orderBy(F.col("correlation").asc_nulls_last(), F.col("feature").asc())
+    w = Window.orderBy(F.round("correlation", 12).asc_nulls_last(), F.col("feature").asc())
     return chosen.select(
         "feature", "correlation", F.row_number().over(w).cast("int").alias("sort_position")
     )
@@ -87,8 +88,8 @@ LABEL_CORRELATIONS_SQL = f"""WITH prepared AS ({PREPARED_ORDER_SHEET_SQL})
 """
 
 TOP_PREDICTORS_SQL = f"""WITH c AS ({LABEL_CORRELATIONS_SQL}),
-chosen AS (SELECT * FROM c ORDER BY abs(correlation) DESC NULLS LAST, feature LIMIT 20)
+chosen AS (SELECT * FROM c ORDER BY abs(round(correlation, 12)) DESC NULLS LAST, feature LIMIT 20)
 SELECT feature, correlation,
-       CAST(row_number() OVER (ORDER BY correlation ASC NULLS LAST, feature) AS INTEGER) AS sort_position
+       CAST(row_number() OVER (ORDER BY round(correlation, 12) ASC NULLS LAST, feature) AS INTEGER) AS sort_position
 FROM chosen
 """
