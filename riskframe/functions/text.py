@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end; (?U) makes \s follow the Unicode White_Space property.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, en quad through hair space,
+# line separator, paragraph separator, narrow no-break space, medium mathematical space
+# and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Optional sign, digits, optional decimal part, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -34,8 +41,9 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_text(c: Column | str) -> Column:
-    """Text without leading and trailing Unicode white space (tabs, NBSP and the like too)."""
-    return F.regexp_replace(_col(c).cast("string"), _EDGE_SPACE, "")
+    """Text without leading and trailing Unicode white space (tabs, NBSP and the like too).
+    ``trim`` with a character set strips any of those characters, without a regex."""
+    return F.trim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def is_number_text(c: Column | str) -> Column:
@@ -43,15 +51,16 @@ def is_number_text(c: Column | str) -> Column:
     return trim_text(c).rlike(NUMBER_PATTERN)
 
 
-def parse_number(c: Column | str) -> Column:
-    """Trimmed text to double when it is a plain decimal number, else null."""
-    t = trim_text(c)
+def parse_number(c: Column | str, trimmed: bool = False) -> Column:
+    """Trimmed text to double when it is a plain decimal number, else null. Pass
+    ``trimmed=True`` for text already trimmed."""
+    t = _col(c) if trimmed else trim_text(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def parse_flag(c: Column | str) -> Column:
+def parse_flag(c: Column | str, trimmed: bool = False) -> Column:
     """Flag text to 0/1: yes-words 1, no-words 0, other numbers 1 unless zero, all else 0."""
-    t = F.lower(trim_text(c))
+    t = F.lower(_col(c) if trimmed else trim_text(c))
     return (
         F.when(t.isin(TRUE_WORDS), F.lit(1))
         .when(t.isin(FALSE_WORDS), F.lit(0))
@@ -61,11 +70,11 @@ def parse_flag(c: Column | str) -> Column:
     )
 
 
-def parse_timestamp(c: Column | str) -> Column:
+def parse_timestamp(c: Column | str, trimmed: bool = False) -> Column:
     """Order-time text to timestamp_ntz, or null when it is not one of the accepted shapes
     or names no real calendar time. Wall-clock parts are assembled directly, so the result
     does not depend on the session time zone."""
-    t = trim_text(c)
+    t = _col(c) if trimmed else trim_text(c)
 
     def part(pattern: str, idx: int) -> Column:
         return F.regexp_extract(t, pattern, idx)

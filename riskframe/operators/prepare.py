@@ -90,30 +90,46 @@ def _id(df: DataFrame, name: str) -> Column:
         return F.lit(None).cast("bigint")
     if isinstance(df.schema[name].dataType, T.IntegralType):
         return F.col(name).cast("bigint")
-    t = trim_text(name)
+    t = _trimmed(df, name)
     return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast("bigint"))
 
 
+def _trimmed(df: DataFrame, name: str) -> Column:
+    pre = f"{_TRIMMED}{name}"
+    return F.col(pre) if pre in df.columns else trim_text(name)
+
+
 def _number(df: DataFrame, name: str) -> Column:
     if name not in df.columns:
         return F.lit(None).cast("double")
     if isinstance(df.schema[name].dataType, T.NumericType):
         c = F.col(name).cast("double")
         return F.when(~F.isnan(c), c)
-    return parse_number(name)
+    return parse_number(_trimmed(df, name), trimmed=True)
 
 
 def _flag(df: DataFrame, name: str) -> Column:
     if name not in df.columns:
         return F.lit(0)
-    return parse_flag(name)
+    return parse_flag(_trimmed(df, name), trimmed=True)
 
 
 def _timestamp(df: DataFrame) -> Column:
     dt = df.schema["created_at"].dataType
     if isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
         return F.col("created_at").cast("timestamp_ntz")
-    return parse_timestamp("created_at")
+    return parse_timestamp(_trimmed(df, "created_at"), trimmed=True)
+
+
+_TRIMMED = "__trimmed_"
+
+
+def _pretrim(raw: DataFrame) -> DataFrame:
+    """Adds each parsed text field trimmed once, so parsing does not trim it again per
+    branch. The trimmed copies are dropped by ``prepare_orders``."""
+    fields = [*ID_FIELDS, "created_at", *NUMERIC_FIELDS, *FLAG_FIELDS]
+    text = [n for n in fields if n in raw.columns and isinstance(raw.schema[n].dataType, T.StringType)]
+    return raw.withColumns({f"{_TRIMMED}{n}": trim_text(n) for n in text})
 
 
 def prepare_orders(raw: DataFrame) -> DataFrame:
@@ -124,6 +140,7 @@ def prepare_orders(raw: DataFrame) -> DataFrame:
     """
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     require_created_at(raw)
+    raw = _pretrim(raw)
     typed: dict[str, Column] = {n: _id(raw, n) for n in ID_FIELDS}
     typed["created_at"] = _timestamp(raw)
     for n in NUMERIC_FIELDS:
@@ -135,7 +152,7 @@ def prepare_orders(raw: DataFrame) -> DataFrame:
     typed["fraud_flag"] = typed["is_fraudulent_chargeback"]
     for n in ("platform", "analyst_note"):
         typed[n] = F.col(n).cast("string") if n in raw.columns else F.lit(None).cast("string")
-    extras = [c for c in raw.columns if c not in typed]
+    extras = [c for c in raw.columns if c not in typed and not c.startswith(_TRIMMED)]
     staged = raw.select(*[typed[n].alias(n) for n in typed], *extras)
     out = calendar_parts(staged, "created_at")
     return out.select(*PREPARED_COLUMNS, *extras)

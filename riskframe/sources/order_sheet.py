@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.sources.tables import spread
+
 
 def load_order_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Loads the export from Parquet, CSV (with a header row) or JSON lines.
@@ -30,4 +32,4 @@ def load_order_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
         df = spark.read.option("primitivesAsString", "true").json(path)
     else:
         raise ValueError(f"unsupported export format: {fmt!r} (use parquet, csv or json)")
-    return df.toDF(*[c.strip().lower() for c in df.columns])
+    return spread(df.toDF(*[c.strip().lower() for c in df.columns]))
