@@ -68,3 +68,27 @@ def linked_account_clusters(current: DataFrame) -> DataFrame:
     return comps.join(sizes, "component").select(
         F.col("node").alias("consumer_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def ring_risk_summary(rings: DataFrame, labeled: DataFrame) -> DataFrame:
+    """Per ring: consumers, orders, disputed and fraudulent orders, fraud rate and cost.
+
+    Orders are first reduced to one row per consumer, so a hot account costs one row in
+    the join with the ring table."""
+    per_consumer = labeled.groupBy("consumer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("received_chargeback").alias("disputed"),
+        F.sum("is_fraudulent_chargeback").alias("fraudulent"),
+        F.coalesce(F.sum("chargeback_cost"), F.lit(0)).alias("cost_cents"),
+    )
+    joined = rings.join(per_consumer, "consumer_id", "left")
+    agg = joined.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("consumers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("disputed"), F.lit(0)).cast("bigint").alias("disputed"),
+        F.coalesce(F.sum("fraudulent"), F.lit(0)).cast("bigint").alias("fraudulent"),
+        F.coalesce(F.sum("cost_cents"), F.lit(0)).cast("bigint").alias("cost_cents"),
+    )
+    return agg.withColumn(
+        "fraud_rate", F.try_divide(F.col("fraudulent").cast("double"), F.col("orders").cast("double"))
+    )

@@ -245,3 +245,9 @@ def train_fraud_model(spark: SparkSession, folder: str, out_root: str) -> DataFr
 
 def fraud_model_train(spark: SparkSession, folder: str) -> DataFrame:
     return train_fraud_model(spark, folder, scratch_path(spark, "fraud-model"))
+
+
+def ring_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud, dispute and cost figures per linked-account ring."""
+    lab = labeled_orders(spark, folder)
+    return clusters.ring_risk_summary(clusters.linked_account_clusters(lab), lab)

@@ -57,3 +57,16 @@ def test_long_chain_is_one_ring(spark):
     df = spark.createDataFrame(chain, "consumer_id long, device_id long, card_id long, address_id long")
     got = {r.consumer_id: (r.cluster_id, r.cluster_size) for r in clusters.linked_account_clusters(df).collect()}
     assert len(got) == 41 and set(got.values()) == {(0, 41)} and 999 not in got
+
+
+def test_ring_summary_by_hand(spark):
+    # Two consumers share a device; a third is alone.
+    orders = spark.createDataFrame(
+        [(1, 10, 5, None, None, 1, 1, 700), (2, 11, 5, None, None, 0, 0, None), (3, 11, None, 9, None, 1, 0, 300),
+         (4, 12, 6, None, None, 1, 1, 100)],
+        "delivery_id long, consumer_id long, device_id long, card_id long, address_id long, "
+        "received_chargeback int, is_fraudulent_chargeback int, chargeback_cost long",
+    )
+    rings = clusters.linked_account_clusters(orders)
+    got = [tuple(r) for r in clusters.ring_risk_summary(rings, orders).collect()]
+    assert got == [(10, 2, 3, 2, 1, 1000, 1 / 3)]
