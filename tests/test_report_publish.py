@@ -7,7 +7,7 @@ import tempfile
 
 from riskframe.plans import report, sheet_report
 from riskframe.sources import load_order_sheet
-from tests.helpers import normalize
+from tests.helpers import assert_rows
 
 
 def test_publish_matches_queries_and_replaces(spark, sf0001):
@@ -18,7 +18,7 @@ def test_publish_matches_queries_and_replaces(spark, sf0001):
         expected = getattr(sheet_report, name)(spark, sf0001)
         got = report.read_report(spark, root, name)
         assert n == expected.count()
-        assert normalize(got.collect()) == normalize(expected.select(*got.columns).collect()), name
+        assert_rows(got, expected.select(*got.columns).collect())
     second = report.publish_report(spark, f"{sf0001}/order_sheet.parquet", root)
     assert {r.result: r.row_count for r in second.collect()} == first
 
@@ -31,7 +31,7 @@ def test_text_formats_read_like_parquet(spark, sf0001):
     as_text.write.mode("overwrite").json(f"{out}/json")
     from riskframe.operators import metrics, prepare
 
-    want = normalize(metrics.daily_trends(prepare.prepare_orders(raw)).collect())
+    want = metrics.daily_trends(prepare.prepare_orders(raw)).collect()
     for fmt in ("csv", "json"):
         got = metrics.daily_trends(prepare.prepare_orders(load_order_sheet(spark, f"{out}/{fmt}", fmt)))
-        assert normalize(got.collect()) == want, fmt
+        assert_rows(got, want)
