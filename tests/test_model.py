@@ -1,4 +1,4 @@
-"""The fraud model is judged on held-out later weeks against the third-party score."""
+"""The fraud model is evaluated on held-out later weeks against the third-party score."""
 
 from __future__ import annotations
 
