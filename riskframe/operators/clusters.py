@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import salted_lookup
 from riskframe.session import cut_lineage
 
 LINK_KEYS = ["device_id", "card_id", "address_id"]
@@ -29,7 +30,9 @@ def consumer_links(current: DataFrame) -> DataFrame:
         uses = u if uses is None else uses.unionByName(u)
     uses = uses.dropDuplicates()
     hubs = uses.groupBy("kind", "entity").agg(F.min("consumer_id").alias("hub"))
-    edges = uses.join(hubs, ["kind", "entity"]).where(F.col("consumer_id") != F.col("hub"))
+    # A device shared by many accounts is a hot key: spread its uses over salted tasks.
+    edges = salted_lookup(uses, hubs, ["kind", "entity"], "consumer_id", how="inner")
+    edges = edges.where(F.col("consumer_id") != F.col("hub"))
     return edges.select(F.col("consumer_id").alias("src"), F.col("hub").alias("dst")).dropDuplicates()
 
 
