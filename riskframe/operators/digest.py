@@ -105,7 +105,8 @@ def insight_digest(
         )
 
     platform = extremes(platform_extremes, F.col("platform"), "platform")
-    value = extremes(value_extremes, F.col("bin_label"), "order-value bin")
+    # A null bin means order values did not split into bins; that is the fallback case.
+    value = extremes(value_extremes.where(F.col("bin_label").isNotNull()), F.col("bin_label"), "order-value bin")
     address = ordered(
         address_insight.select(
             F.array(
