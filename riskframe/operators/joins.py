@@ -28,6 +28,25 @@ def salted_lookup(
     return _null_safe_join(salted_big, salted_small, [*keys, "_salt"], how).drop("_salt")
 
 
+def skewed_lookup(rows: DataFrame, table: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """Inner join of stored rows to a table with one row per key, when any key may hold a
+    large part of the rows.
+
+    Keys that more than one in ``share`` rows carry number fewer than ``share``: their table
+    rows are broadcast, so their rows stay where they are. All other rows are shuffled by
+    key. ``rows`` and ``table`` are read more than once and should be stored."""
+    limit = rows.count() / share
+    heavy = rows.groupBy(key).count().where((F.col("count") > limit) & (F.col("count") > 1)).where(F.col(key).isNotNull())
+    hot = [r[0] for r in heavy.select(key).collect()]
+    if not hot:
+        return rows.join(table, key)
+    of_hot = F.col(key).isin(hot)
+    return (
+        rows.where(of_hot).join(F.broadcast(table.where(of_hot)), key)
+        .unionByName(rows.where(~of_hot).join(table.where(~of_hot), key))
+    )
+
+
 def _null_safe_join(big: DataFrame, small: DataFrame, keys: list[str], how: str) -> DataFrame:
     renamed = small.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in small.columns if c not in keys])
     cond = None
