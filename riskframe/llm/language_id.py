@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from riskframe.llm.rows import extended
 from riskframe.session import ship_package
 
 ORDERS = (1, 2, 3)
@@ -170,7 +171,7 @@ def _predict(rows: DataFrame, model: KernelModel | None) -> DataFrame:
                 names=[*names, "lang_pred", "score"],
             )
 
-    return rows.mapInArrow(per_batch, rows.drop("text").schema.add("lang_pred", "string").add("score", "double"))
+    return rows.mapInArrow(per_batch, extended(rows.drop("text"), "lang_pred string, score double"))
 
 
 def third_held_out() -> Column:

@@ -23,6 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.rows import extended
 from riskframe.session import ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -264,7 +265,7 @@ def encode_sampled(docs: DataFrame, model: str | None = None, temperature: float
                     names=["doc_id", "pieces", "n_pieces", "lossless"],
                 )
 
-    schema = rows.select("doc_id").schema.add("pieces", "array<int>").add("n_pieces", "long").add("lossless", "boolean")
+    schema = extended(rows.select("doc_id"), "pieces array<int>, n_pieces long, lossless boolean")
     return rows.mapInArrow(per_batch, schema)
 
 
@@ -279,4 +280,4 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
             texts = [None if x is None else pieces.decode(x) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
-    return encoded.select("doc_id", "pieces").mapInArrow(per_batch, encoded.select("doc_id").schema.add("text", "string"))
+    return encoded.select("doc_id", "pieces").mapInArrow(per_batch, extended(encoded.select("doc_id"), "text string"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.session import scratch_path
 
@@ -27,3 +28,8 @@ def one_row_each(docs: DataFrame, keys: DataFrame, name: str = "row_key") -> Dat
     Repeated rows collapse before the shuffle, so no key gathers many rows in a task."""
     keyed = docs.withColumn(name, row_key(docs)).dropDuplicates([name])
     return keyed.join(keys.select(name), name, "left_semi").select(*[keyed[f"`{c}`"] for c in docs.columns])
+
+
+def extended(df: DataFrame, columns: str) -> StructType:
+    """The schema of `df` with more columns, written as in a table definition."""
+    return StructType(df.schema.fields + StructType.fromDDL(columns).fields)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.rows import one_row_each, row_key, stored
+from riskframe.llm.rows import extended, one_row_each, row_key, stored
 from riskframe.operators.clusters import connected_components
 from riskframe.operators.joins import skewed_lookup
 from riskframe.session import ship_package
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, keep: list[str], shingle_words: int = SHINGLE_
                 [*batch.columns[:-1], pa.array(bits.view(np.int64))], names=[*keep, "bits"]
             )
 
-    schema = rows.select(*keep).schema.add("bits", "long")
+    schema = extended(rows.select(*keep), "bits long")
     return rows.mapInArrow(per_batch, schema)
 
 

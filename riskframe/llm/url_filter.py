@@ -21,6 +21,7 @@ import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from riskframe.llm.rows import extended
 from riskframe.session import ship_package
 
 #: (host, path, verdict)
@@ -129,5 +130,5 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES,
                 "verdict": [b[1] for b in best],
             })
 
-    schema = pages.select("page_id").schema.add("host", "string").add("path", "string").add("rule", "string").add("verdict", "string")
+    schema = extended(pages.select("page_id"), "host string, path string, rule string, verdict string")
     return pages.select("page_id", "url").mapInPandas(judge, schema)
