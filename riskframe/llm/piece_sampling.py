@@ -31,7 +31,7 @@ SPACE = 0x2581
 #: Stands for a space mark that is itself part of a text; no piece holds it.
 LITERAL_MARK = 0x110000
 #: Characters segmented at once; longer texts are cut between words.
-CHARS_AT_ONCE = 1 << 19
+CHARS_AT_ONCE = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -100,42 +100,45 @@ class PieceLattice:
         return np.concatenate([[np.uint64(0)], np.cumsum(spread * self.power[: len(codes)], dtype=np.uint64)])
 
     def _forward(self, codes: np.ndarray, lengths: np.ndarray):
-        """For every end place in words that lie behind one another, longest first: the
-        cumulative probability of the last piece having 1, 2, ... characters, and its id."""
-        first = np.cumsum(lengths) - lengths
-        total = int(lengths.sum())
-        inside = np.arange(total) - np.repeat(first, lengths) + 1
+        """Where pieces may begin in words that lie behind one another, longest first.
+
+        Returns a matrix with a row for each end place in each word: the cumulative
+        probability of the last piece having 1, 2, ... characters; the ids of those pieces;
+        and the first row of each place (rows go by place, then by word)."""
+        total, most = int(lengths.sum()), int(lengths[0])
+        inside = np.arange(total) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        words_at = np.searchsorted(-lengths, -np.arange(1, most + 1), side="right")
+        place_row = np.cumsum(words_at) - words_at
+        row_of = place_row[inside] + np.repeat(np.arange(len(lengths)), lengths)
         digests = self._digests(codes)
-        widest = min(self.longest, int(lengths[0]))
-        scores = np.full((total, widest), -np.inf)
+        widest = min(self.longest, most)
+        scores = np.full((total, widest), -np.inf, np.float32)
         ids = np.full((total, widest), -1, np.int32)
         scores[:, 0] = self.byte_score
         for size in range(1, widest + 1):
-            upto = int(lengths[: np.searchsorted(-lengths, -size, side="right")].sum())
+            upto = int(lengths[: words_at[size - 1]].sum())
             digest = (digests[size : upto + 1] - digests[: upto + 1 - size]) * self.inverse[: upto + 1 - size]
             slot = digest >> np.uint64(44)
-            likely = np.flatnonzero(self.taken[slot] & (inside[size - 1 : upto] >= size))
+            likely = np.flatnonzero(self.taken[slot] & (inside[size - 1 : upto] >= size - 1))
             digest, at = digest[likely], self.slot_start[slot[likely]]
             for _ in range(self.most_in_slot):
                 real = self.digests[at] == digest
-                rows = likely[real] + size - 1
+                rows = row_of[likely[real] + size - 1]
                 scores[rows, size - 1] = self.scores[at[real]]
                 ids[rows, size - 1] = self.piece_ids[at[real]]
                 at = np.minimum(at + 1, len(self.digests) - 1)
-        # path[first + word + place] is the log probability of all paths to that place
-        path = np.zeros(total + len(lengths))
-        base = first + np.arange(len(lengths))
-        words_of = np.searchsorted(-lengths, -np.arange(1, int(lengths[0]) + 1), side="right")
-        for place in range(1, int(lengths[0]) + 1):
-            n, width = int(words_of[place - 1]), min(place, widest)
-            rows = first[:n] + place - 1
-            options = scores[rows, :width] + path[base[:n, None] + place - np.arange(1, width + 1)]
-            top = options.max(axis=1, keepdims=True)
-            chances = np.cumsum(np.exp((options - top).astype(np.float32)), axis=1)
-            path[base[:n] + place] = np.log(chances[:, -1]) + top[:, 0]
-            scores[rows, :width] = chances / chances[:, -1:]
-            scores[rows, width:] = 2.0
-        return first, scores, ids
+        paths = [np.zeros(len(lengths))]  # log probability of all paths to the last places
+        for place in range(1, most + 1):
+            n, width = int(words_at[place - 1]), min(place, widest)
+            options = scores[place_row[place - 1] : place_row[place - 1] + n]
+            sums = np.stack([paths[-size][:n] for size in range(1, width + 1)], axis=1)
+            sums += options[:, :width]
+            top = sums.max(axis=1)
+            chances = np.cumsum(np.exp((sums - top[:, None]).astype(np.float32)), axis=1)
+            paths = [*paths[1 - widest :], top + np.log(chances[:, -1])] if widest > 1 else [top]
+            options[:, :width] = chances / chances[:, -1:]
+            options[:, width:] = 2
+        return scores, ids, place_row
 
     def _segment(self, parts: list[tuple[str, int, int]]) -> list[np.ndarray]:
         """Piece ids of text parts, each with its row's key and its place in the text."""
@@ -157,16 +160,16 @@ class PieceLattice:
         rank[order] = np.arange(len(order))
         sizes_of = lengths[example[order]]
         places = np.arange(int(sizes_of.sum())) + np.repeat(starts[example[order]] - np.cumsum(sizes_of) + sizes_of, sizes_of)
-        first, chances, ids = self._forward(marks[places], sizes_of)
+        chances, ids, place_row = self._forward(marks[places], sizes_of)
 
         part = np.searchsorted(bounds, starts, side="right") - 1
         keys = np.array([key & (1 << 64) - 1 for _, key, _ in parts], np.uint64)[part]
         shift = (np.array([place for _, _, place in parts]) - bounds)[part]
-        word, end = first[rank[which]], lengths.copy()
+        word, end = rank[which], lengths.copy()
         piece_at = np.full(len(codes), -2, np.int32)
         open_words = np.arange(len(starts))
         while len(open_words):
-            row = word[open_words] + end[open_words] - 1
+            row = place_row[end[open_words] - 1] + word[open_words]
             place = (starts + end + shift)[open_words].astype(np.uint64)
             draw = (_mix(_mix(keys[open_words] + _STEP) + place * _STEP) >> np.uint64(11)) * 2.0**-53
             size = (chances[row] <= draw[:, None]).sum(axis=1) + 1
@@ -254,8 +257,8 @@ def encode_sampled(docs: DataFrame, model: str | None = None, temperature: float
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = lattice(path, temperature)
         for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
+            for start in range(0, whole.num_rows, 512):
+                batch = whole.slice(start, 512)
                 texts = batch.column(2).to_pylist()
                 found = pieces.sample([t or "" for t in texts], batch.column(1).to_pylist())
                 ids = [None if t is None else x for t, x in zip(texts, found)]
