@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.joins import salted_lookup
+from riskframe.operators.joins import skewed_lookup
 from riskframe.session import cut_lineage
 
 LINK_KEYS = ["device_id", "card_id", "address_id"]
@@ -29,9 +29,11 @@ def consumer_links(current: DataFrame) -> DataFrame:
         u = current.where(F.col(k).isNotNull()).select(F.lit(k).alias("kind"), F.col(k).alias("entity"), "consumer_id")
         uses = u if uses is None else uses.unionByName(u)
     uses = uses.dropDuplicates()
-    hubs = uses.groupBy("kind", "entity").agg(F.min("consumer_id").alias("hub"))
-    # A device shared by many accounts is a hot key: spread its uses over salted tasks.
-    edges = salted_lookup(uses, hubs, ["kind", "entity"], "consumer_id", how="inner")
+    uses = cut_lineage(uses.select(F.concat_ws(":", "kind", "entity").alias("entity"), "consumer_id"))
+    hubs = uses.groupBy("entity").agg(F.min("consumer_id").alias("hub"), F.count(F.lit(1)).alias("consumers"))
+    # Most entities have one consumer and link nobody.
+    hubs = cut_lineage(hubs.where(F.col("consumers") > 1).drop("consumers"))
+    edges = skewed_lookup(uses, hubs, "entity")
     edges = edges.where(F.col("consumer_id") != F.col("hub"))
     return edges.select(F.col("consumer_id").alias("src"), F.col("hub").alias("dst")).dropDuplicates()
 
@@ -43,19 +45,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     sym = cut_lineage(sym.dropDuplicates())
     labels = cut_lineage(sym.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label")))
     while True:
+        # In a large ring most nodes share one neighbour, and soon one label.
         neighbour_min = (
-            sym.join(labels.withColumnRenamed("node", "dst"), "dst")
+            skewed_lookup(sym, labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy("src")
             .agg(F.min("label").alias("nl"))
             .withColumnRenamed("src", "node")
         )
-        stepped = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
+        stepped = cut_lineage(labels.join(neighbour_min, "node").select("node", F.least("label", "nl").alias("label")))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
+        jumped = skewed_lookup(stepped, parent, "label").select("node", F.least("label", "grand").alias("label"))
         jumped = cut_lineage(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
         labels = jumped

@@ -63,7 +63,8 @@ def insight_digest(
         ),
     )
     cost = ordered(
-        cost_trend.select(
+        # without daily rows there is no cost to speak of, not a cost of zero
+        cost_trend.where(F.col("last7_cost").isNotNull()).select(
             F.array(
                 F.struct(F.lit(0).alias("r"), F.concat(F.lit("Chargeback cost in the last 7 daily rows: "),
                                                       dollars(F.col("last7_cost")), F.lit(".")).alias("t")),
@@ -115,9 +116,10 @@ def insight_digest(
                                                       F.lit(" lifetime addresses: "), pct(F.col("top_rate")),
                                                       F.lit(" vs "), pct(F.col("baseline_rate")),
                                                       F.lit(" overall.")).alias("t")),
-                F.struct(F.lit(1).alias("r"), F.concat(F.lit("Consumers with 2+ addresses average "),
-                                                      pct(F.col("multi_address_mean")),
-                                                      F.lit(" fraud per bucket.")).alias("t")),
+                F.struct(F.lit(1).alias("r"), F.when(F.col("multi_address_mean").isNotNull(),
+                                                    F.concat(F.lit("Consumers with 2+ addresses average "),
+                                                             pct(F.col("multi_address_mean")),
+                                                             F.lit(" fraud per bucket."))).alias("t")),
             ).alias("a")
         ).select(F.inline("a")),
         F.col("r"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.stats import safe_rate
-from riskframe.operators.prepare import PREPARED_ORDER_SHEET_SQL
+from riskframe.operators.prepare import ABSENT, PREPARED_ORDER_SHEET_SQL
 
 
 def overall_kpis(prepared: DataFrame) -> DataFrame:
@@ -97,7 +97,10 @@ def date_range(prepared: DataFrame) -> DataFrame:
 
 
 def rate_by(prepared: DataFrame, *keys: str) -> DataFrame:
-    """Fraud rate per key combination over all rows: orders, fraudulent, fraud_rate."""
+    """Fraud rate per key combination over all rows: orders, fraudulent, fraud_rate. Empty
+    when the export lacks a key."""
+    if any(prepared.schema[k].metadata.get(ABSENT) for k in keys):
+        prepared = prepared.where(F.lit(False))
     agg = prepared.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("fraud_flag").cast("bigint").alias("fraudulent"),

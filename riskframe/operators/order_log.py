@@ -47,6 +47,18 @@ def current_orders(log: DataFrame) -> DataFrame:
     return merged.select("delivery_id", *[F.col(f"row.{c}").alias(c) for c in LOG_COLUMNS[1:]], "versions")
 
 
+def latest_orders(log: DataFrame) -> DataFrame:
+    """The latest version of each delivery, without ``user_agent`` and ``versions``.
+
+    The long agent text is the last tie-break, so rows that differ in nothing else give the
+    same result and the column is never read. Each task reduces its versions before the
+    shuffle."""
+    columns = [c for c in LOG_COLUMNS if c != "user_agent"]
+    order_key = F.struct("ingested_at", *[c for c in TIE_BREAK if c != "user_agent"])
+    merged = log.groupBy("delivery_id").agg(F.max_by(F.struct(*columns[1:]), order_key).alias("row"))
+    return merged.select("delivery_id", *[F.col(f"row.{c}").alias(c) for c in columns[1:]])
+
+
 def order_log_version_report(log: DataFrame) -> DataFrame:
     """Deliveries the log carries more than once: rows, distinct rows, exact repeats, first
     and last ingestion time, and distinct non-null order values."""
@@ -74,9 +86,10 @@ def late_arrival_profile(log: DataFrame) -> DataFrame:
     """Per order date: log rows, rows arriving over an hour and over a day late, the
     greatest delay in hours and rows ingested before their order time."""
     timed = log.where(F.col("created_at").isNotNull())
-    delay_s = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))
+    # Both are wall-clock times, so their difference must not pass through a time zone.
+    delay = F.timestamp_diff("MICROSECOND", "created_at", "ingested_at")
     return (
-        timed.select(F.to_date("created_at").alias("date"), delay_s.alias("delay_us"))
+        timed.select(F.to_date("created_at").alias("date"), delay.alias("delay_us"))
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("row_count"),

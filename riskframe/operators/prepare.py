@@ -124,6 +124,11 @@ def _timestamp(df: DataFrame) -> Column:
 _TRIMMED = "__trimmed_"
 
 
+# Fields that orders are grouped by, and the column metadata that marks one the export lacks.
+SEGMENT_FIELDS = ["platform", "cx_unique_addresses", "fail_charges_1d"]
+ABSENT = "absent"
+
+
 def _pretrim(raw: DataFrame) -> DataFrame:
     """Adds each parsed text field trimmed once, so parsing does not trim it again per
     branch. The trimmed copies are dropped by ``prepare_orders``."""
@@ -135,6 +140,8 @@ def _pretrim(raw: DataFrame) -> DataFrame:
 def prepare_orders(raw: DataFrame) -> DataFrame:
     """Types and enriches the raw export (one output row per input row).
 
+    An export without delivery ids counts each row as a delivery. Segment fields that the
+    export lacks are null and marked as absent, so their segment tables stay empty.
     Adds gov_dollars (null gov counted as 0), fraud_flag (the fraud-chargeback flag) and
     the calendar parts date, hour, dow and dow_label, null when the time is unparseable.
     """
@@ -142,6 +149,8 @@ def prepare_orders(raw: DataFrame) -> DataFrame:
     require_created_at(raw)
     raw = _pretrim(raw)
     typed: dict[str, Column] = {n: _id(raw, n) for n in ID_FIELDS}
+    if "delivery_id" not in raw.columns:
+        typed["delivery_id"] = F.monotonically_increasing_id()
     typed["created_at"] = _timestamp(raw)
     for n in NUMERIC_FIELDS:
         typed[n] = _number(raw, n)
@@ -153,7 +162,11 @@ def prepare_orders(raw: DataFrame) -> DataFrame:
     for n in ("platform", "analyst_note"):
         typed[n] = F.col(n).cast("string") if n in raw.columns else F.lit(None).cast("string")
     extras = [c for c in raw.columns if c not in typed and not c.startswith(_TRIMMED)]
-    staged = raw.select(*[typed[n].alias(n) for n in typed], *extras)
+    absent = {ABSENT: True}
+    staged = raw.select(
+        *[typed[n].alias(n) if n in raw.columns or n not in SEGMENT_FIELDS else typed[n].alias(n, metadata=absent) for n in typed],
+        *extras,
+    )
     out = calendar_parts(staged, "created_at")
     return out.select(*PREPARED_COLUMNS, *extras)
 

@@ -8,18 +8,20 @@ its result lazily.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import bursts, clusters, features, model, monitoring, order_log, profiles, rules
+from riskframe.operators import clusters, features, model, monitoring, order_log, profiles, rules
 from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import read_table
+from riskframe.streaming import bursts as bursts_stream
 from riskframe.streaming import failed_charges as failed_charges_stream
 from riskframe.streaming import order_stream
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
-    """Current orders: one merged row per delivery."""
-    return order_log.current_orders(read_table(spark, folder, "order_log"))
+    """Current orders: the latest row of each delivery."""
+    return order_log.latest_orders(read_table(spark, folder, "order_log"))
 
 
 def states(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +40,7 @@ def labeled_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_log_current(spark: SparkSession, folder: str) -> DataFrame:
-    return current(spark, folder)
+    return order_log.current_orders(read_table(spark, folder, "order_log"))
 
 
 def order_log_version_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +219,9 @@ def linked_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def card_testing_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    return bursts.card_testing_bursts(read_table(spark, folder, "failed_charges"))
+    """Reads the failed charges as a stream and returns the bursts after its last batch."""
+    work = scratch_path(spark, "card-bursts")
+    return bursts_stream.run_card_bursts_stream(spark, f"{folder.rstrip('/')}/failed_charges.parquet", work)
 
 
 def failed_charge_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,3 +255,21 @@ def ring_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud, dispute and cost figures per linked-account ring."""
     lab = labeled_orders(spark, folder)
     return clusters.ring_risk_summary(clusters.linked_account_clusters(lab), lab)
+
+
+def rule_hit_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of orders that each rule flags."""
+    return monitoring.rule_hit_daily_trend(_flags_with(spark, folder, ["created_at"]))
+
+
+def fraud_model_weekly_auc(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    """Weekly areas under the ROC curve of the fraud model and of the third-party score.
+
+    Each run is added to the ``history`` table (by default a new one in the scratch folder)
+    with the time it ran."""
+    history = history or scratch_path(spark, "model-auc-history")
+    scored = cut_lineage(fraud_model_train(spark, folder))
+    orders = current(spark, folder).select("delivery_id", "created_at", "risk_score")
+    weekly = cut_lineage(monitoring.weekly_auc(scored.join(orders, "delivery_id")))
+    weekly.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(history)
+    return weekly

@@ -48,8 +48,8 @@ def publish_score_feedback(spark: SparkSession, folder: str, out_root: str) -> l
         changed = new_fp
     weeks = [r.week_start for r in changed.select("week_start").collect()]
     if weeks:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        feedback.where(F.col("week_start").isin(weeks)).write.mode("overwrite").partitionBy("week_start").parquet(out_root)
+        feedback.where(F.col("week_start").isin(weeks)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(out_root)
     feedback.unpersist()
     return [str(w) for w in weeks]
 
@@ -63,12 +63,12 @@ def merge_current_orders(spark: SparkSession, new_rows: DataFrame, root: str) ->
     """Upserts order-log rows into the current-orders table at ``root``: per delivery the
     newest ingested_at wins (ties as in ``current_orders``) and ``versions`` counts the
     distinct rows ever merged. Row fingerprints are kept beside the table, so rows merged
-    twice never count twice; each merge commits a new version, so a stopped merge is
-    simply rerun."""
+    twice never count twice. A merge is complete once its orders are committed, and the
+    next one reads the fingerprints of that version, so a stopped merge is simply rerun."""
     last = committed_version(spark, f"{root}/current")
     version = 0 if last is None else last + 1
     prev = read_version(spark, f"{root}/current")
-    seen = read_version(spark, f"{root}/seen")
+    seen = None if last is None else read_version(spark, f"{root}/seen", last)
     rows = _fingerprint(new_rows.select(*order_log.LOG_COLUMNS)).dropDuplicates(["delivery_id", "_h1", "_h2"])
     if seen is not None:
         rows = rows.join(seen, ["delivery_id", "_h1", "_h2"], "left_anti")

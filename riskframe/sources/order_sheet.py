@@ -6,27 +6,44 @@ never infer types, so a junk cell can never fail the scan or flip a column's typ
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
+
 
+def _csv_files(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """CSV files with their columns matched by name. Spark matches CSV columns by place, so
+    files are read together only if their header rows agree."""
+    options = {"header": "true", "multiLine": str(multi_line).lower(), "escape": '"'}
+    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").orderBy("path").collect()]
+    layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for file in files:
+        header = spark.read.options(header="true", escape='"').csv(file).columns
+        layouts[tuple(c.strip().lower() for c in header)].append(file)
+    parts = []
+    for names, own in layouts.items():
+        schema = StructType()
+        for name in names:
+            schema.add(name, StringType())
+        parts.append(spark.read.options(**options).schema(schema).csv(own))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def load_order_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Loads the export from Parquet, CSV (with a header row) or JSON lines.
+def load_order_sheet(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """Loads the export from Parquet, CSV (with header rows) or JSON lines.
 
     CSV and JSON values all arrive as strings; Parquet keeps its stored types and
-    ``prepare_orders`` coerces whatever is text. Extra columns pass through.
+    ``prepare_orders`` coerces whatever is text. The files of a folder may differ in their
+    columns and column order; extra columns pass through. Turn ``multi_line`` off for CSV
+    without line breaks inside cells: large files are then split among tasks.
     """
     fmt = fmt.lower()
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = (
-            spark.read.option("header", "true")
-            .option("inferSchema", "false")
-            .option("multiLine", "true")
-            .option("escape", '"')
-            .csv(path)
-        )
+        df = _csv_files(spark, path, multi_line)
     elif fmt == "json":
         df = spark.read.option("primitivesAsString", "true").json(path)
     else:

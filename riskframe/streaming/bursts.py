@@ -1,59 +1,50 @@
-"""Card-testing bursts from the failed-charge stream with native session windows.
+"""Card-testing bursts kept up to date from the failed-charge stream.
 
-A session closes once the watermark (event time minus ``watermark``) passes its end, and
-closed sessions are appended to a folder per micro-batch, so a replayed batch rewrites its
-own folder. Attempts arriving later than the watermark behind the newest attempt are not
-merged into sessions already closed; size the watermark to the feed's lateness.
+Every attempt is kept, in a folder per micro-batch. Each batch then works out anew the
+sessions of the cards it touches and replaces their bursts, so an attempt counts however
+late it arrives and in whatever order the files come. A batch that runs again after a stop
+rewrites its own folder and its own version of the bursts.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.text import trim_text
-from riskframe.operators.bursts import GAP_MINUTES, MIN_ATTEMPTS
-from riskframe.streaming.common import file_stream, run_to_end
+from riskframe.operators.bursts import card_testing_bursts
+from riskframe.sources.versioned import read_version
+from riskframe.streaming.common import file_stream, run_to_end, upsert_batch
 from riskframe.streaming.failed_charges import FAILED_CHARGES_SCHEMA
 
 
-def _append_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
+def _process_batch(batch: DataFrame, batch_id: int, work_root: str) -> None:
+    attempts = f"{work_root}/attempts"
+    batch.write.mode("overwrite").parquet(f"{attempts}/batch={batch_id}")
+    kept = batch.sparkSession.read.schema(f"{FAILED_CHARGES_SCHEMA}, batch bigint").parquet(attempts)
+    cards = kept.where(F.col("batch") == batch_id).select("card_id").distinct()
+    touched = kept.where(F.col("batch") <= batch_id).join(cards, "card_id", "left_semi")
+    upsert_batch(card_testing_bursts(touched), batch_id, f"{work_root}/bursts", ["card_id"])
 
 
 def run_card_bursts_stream(
-    spark: SparkSession, source: str, work_root: str, watermark: str = "1 hour", files_per_batch: int | None = None
+    spark: SparkSession, source: str, work_root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Processes the available charge files and returns the closed bursts so far."""
+    """Processes the charge files that have arrived since the last run with the same
+    ``work_root`` and returns all bursts so far."""
     rows = file_stream(spark, source, FAILED_CHARGES_SCHEMA, files_per_batch).where(F.col("card_id").isNotNull())
-    # Event-time watermarks need zoned timestamps; wall-clock values are kept as they are
-    # when the session time zone is UTC.
-    rows = rows.withColumn("event_time", F.col("attempted_at").cast("timestamp")).withWatermark("event_time", watermark)
-    sessions = rows.groupBy("card_id", F.session_window("event_time", f"{GAP_MINUTES} minutes").alias("w")).agg(
-        F.min("attempted_at").alias("burst_start"),
-        F.max("attempted_at").alias("burst_end"),
-        F.size(F.collect_set(F.struct("attempt_id", "attempted_at"))).cast("bigint").alias("attempts"),
-        F.size(F.collect_set("consumer_id")).cast("bigint").alias("consumers"),
-        F.size(F.collect_set(F.lower(trim_text("decline_code")))).cast("bigint").alias("decline_codes"),
-    )
-    bursts = sessions.where(F.col("attempts") >= MIN_ATTEMPTS).drop("w")
-    root = f"{work_root}/bursts"
     q = (
-        bursts.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{work_root}/_checkpoints/bursts")
-        .foreachBatch(lambda b, i: _append_batch(b, i, root))
+        rows.writeStream.option("checkpointLocation", f"{work_root}/_checkpoints/bursts")
+        .foreachBatch(lambda b, i: _process_batch(b, i, work_root))
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(q)
-    return closed_bursts(spark, work_root)
+    return card_bursts(spark, work_root)
 
 
-def closed_bursts(spark: SparkSession, work_root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{work_root}/bursts").drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "card_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, attempts bigint, "
-                "consumers bigint, decline_codes bigint")
+def card_bursts(spark: SparkSession, work_root: str) -> DataFrame:
+    """The stored bursts; none before the first batch."""
+    stored = read_version(spark, f"{work_root}/bursts")
+    if stored is not None:
+        return stored
+    return card_testing_bursts(spark.createDataFrame([], FAILED_CHARGES_SCHEMA))

@@ -19,7 +19,8 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_
     if any(ch in path for ch in "*?[") or path.endswith(".parquet"):
         reader = reader.option("basePath", os.path.dirname(path.rstrip("/")))
         if not any(ch in path for ch in "*?["):
-            path = path + "*"
+            # a glob for exactly this name, as file streams take folders and globs only
+            path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 

@@ -22,7 +22,8 @@ FAILED_CHARGES_SCHEMA = (
 
 def _normalized(stream: DataFrame) -> DataFrame:
     return stream.select(
-        F.date_trunc("hour", F.col("attempted_at")).cast("timestamp_ntz").alias("hour_start"),
+        # date_trunc would pass through the session's time zone
+        (F.to_date("attempted_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("attempted_at"))).alias("hour_start"),
         F.coalesce(F.lower(trim_text("decline_code")), F.lit("unknown")).alias("code"),
         "attempt_id",
         "attempted_at",

@@ -62,20 +62,12 @@ def test_batch_bursts_match_reference_sql(spark, sf001):
                        bursts.CARD_TESTING_BURSTS_SQL)
 
 
-def test_streamed_bursts_are_the_closed_batch_bursts(spark, sf001, work):
-    from pyspark.sql import functions as F
-
-    from riskframe.sources import read_table
-
+def test_streamed_bursts_count_late_attempts_and_resume(spark, sf001, work):
+    """The newest file comes first and the stream stops before the others arrive."""
     files = _split_into_files(spark, f"{sf001}/failed_charges.parquet", 3, "attempted_at")
     source = os.path.join(work, "source")
-    _feed(files, source)
+    _feed(files[2:], source)
+    bursts_stream.run_card_bursts_stream(spark, source, f"{work}/out", files_per_batch=1)
+    _feed(files[:2], source)
     streamed = bursts_stream.run_card_bursts_stream(spark, source, f"{work}/out", files_per_batch=1)
-    fc = read_table(spark, sf001, "failed_charges")
-    latest = fc.agg(F.max("attempted_at")).collect()[0][0]
-    import datetime as dt
-
-    batch = bursts.card_testing_bursts(fc).where(F.col("burst_end") < F.lit(latest - dt.timedelta(hours=2)))
-    got = set(normalize(streamed.collect()))
-    want = set(normalize(batch.collect()))
-    assert want and want <= got
+    assert_matches_sql(streamed, sf001, bursts.CARD_TESTING_BURSTS_SQL)
