@@ -65,7 +65,9 @@ def randomness(values: np.ndarray, size: int) -> float:
     """The probability that random symbols look as uneven as these, over all three tests
     (the smallest of the three p-values, times three)."""
     n = len(values)
-    cells = int(min(size, max(2, n // 5)))
+    # With five cells, those of the 64-symbol alphabets end about where its classes and half
+    # classes do, which is where words and random strings differ most.
+    cells = 5 if n < 80 else 16
     seen = np.bincount(values * cells // size, minlength=cells)
     expected = n * np.bincount(np.arange(size) * cells // size, minlength=cells) / size
     chi, free = float(((seen - expected) ** 2 / expected).sum()), cells - 1

@@ -104,8 +104,9 @@ def near_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(fingerprinted: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Per distinct fingerprint (`bits`): `component_id`, the smallest doc_id that links of
-    `max_bits` or fewer differing bits reach. Null ids count only where no other id is there."""
+    """Per distinct fingerprint (`bits`): its `component` of links of `max_bits` or fewer
+    differing bits, and `component_id`, the smallest doc_id there. Null ids count only where
+    there is no other."""
     smallest = stored(fingerprinted.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash-table")
     pairs = near_pairs(smallest.select("bits"), max_bits)
     groups = connected_components(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -113,7 +114,7 @@ def near_duplicate_groups(fingerprinted: DataFrame, max_bits: int = MAX_BITS) ->
         "component", F.coalesce("component", "bits")
     )
     least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return stored(linked.join(least, "component").select("bits", "component_id"), "simhash-groups")
+    return stored(linked.join(least, "component").select("bits", "component", "component_id"), "simhash-groups")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -137,5 +138,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
     # one row per fingerprint first, so that a group of copies costs one row in the join
     by_bits = prints.groupBy("bits").agg(first.alias("first"))
-    keepers = by_bits.join(groups, "bits").groupBy("component_id").agg(F.min("first").alias("first"))
+    keepers = by_bits.join(groups, "bits").groupBy("component").agg(F.min("first").alias("first"))
     return one_row_each(docs, keepers.select(F.col("first.row_key").alias("row_key")))
