@@ -1,6 +1,6 @@
 """Token sequences written in training order as fixed-stride binary shards.
 
-Texts become sequences of equal length, numbered without gaps. A keyed Feistel network
+Texts, one behind another, become sequences of equal length, numbered without gaps. A keyed Feistel network
 permutes the numbers: it maps a power-of-four range onto itself, and walks on from numbers
 beyond the last sequence until it lands inside. So each sequence gets its place in the
 training order by itself, without a sort key to store or a global shuffle to repeat. Each
@@ -20,20 +20,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from riskframe.llm.rows import extended, stored
+from riskframe.llm.rows import stored
 from riskframe.session import scratch_path, ship_package
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the rank file's tokenizer splits texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SEQUENCE_TOKENS = 1024
+SEQUENCE_TOKENS = 4096
 #: Ends every document and fills up its last sequence; the first id after the ranks.
 END_TOKEN = 50256
-SHARD_SEQUENCES = 16384
+SHARD_SEQUENCES = 4096
+#: Documents that follow one another in sequences.
+DOCS_AT_ONCE = 512
 KEY = 20_240_229
 ROUNDS = 4
 #: A two-byte number for each token, and a line end after each sequence.
@@ -73,47 +76,61 @@ def training_slots(numbers: np.ndarray, total: int, key: int = KEY) -> np.ndarra
     return slots.astype(np.int64)
 
 
+def _packed(ids: list[np.ndarray], doc_ids: pa.Array) -> pa.RecordBatch:
+    """Documents behind one another, cut into sequences."""
+    ends = np.cumsum([len(x) for x in ids])
+    n = -(-int(ends[-1]) // SEQUENCE_TOKENS)
+    tokens = np.full((n, SEQUENCE_TOKENS), END_TOKEN, "<u2")
+    tokens.reshape(-1)[: ends[-1]] = np.concatenate(ids)
+    starts = np.arange(n) * SEQUENCE_TOKENS
+    stops = np.minimum(starts + SEQUENCE_TOKENS, ends[-1])
+    first = np.searchsorted(ends, starts, side="right")
+    last = np.searchsorted(ends, stops - 1, side="right")
+    members = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+    offsets = np.concatenate([[0], np.cumsum(last - first + 1)])
+    pack = zstandard.ZstdCompressor(level=12)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), doc_ids.take(pa.array(members))),
+            pa.array(starts - (ends - [len(x) for x in ids])[first], pa.int64()),
+            pa.array(stops - starts, pa.int64()),
+            pa.array([pack.compress(row.tobytes()) for row in tokens], pa.binary()),
+        ],
+        names=["doc_ids", "skipped", "n_tokens", "packed"],
+    )
+
+
 def token_sequences(docs: DataFrame, ranks: str | None = None) -> DataFrame:
-    """doc_id, part, n_tokens and tokens (little-endian 16-bit numbers, SEQUENCE_TOKENS of
-    them) of every document. Each text starts a sequence of its own, in which END_TOKEN
-    follows the last token and fills up the rest; a null or empty text is END_TOKEN alone."""
+    """The tokens of all documents in sequences of SEQUENCE_TOKENS: doc_ids (the documents in
+    the sequence), skipped (tokens of the first one that earlier sequences hold), n_tokens
+    and packed (the tokens as 16-bit numbers, compressed).
+
+    END_TOKEN follows every document, so a null or empty text is END_TOKEN alone. It also
+    fills up the last sequence of every DOCS_AT_ONCE documents."""
     ship_package(docs.sparkSession)
     path = ranks or default_ranks()
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(path)
         for whole in batches:
-            for start in range(0, whole.num_rows, 512):
-                batch = whole.slice(start, 512)
-                owners, parts, counts, rows = [], [], [], []
-                for i, value in enumerate(batch.column(1)):
-                    ids = np.array(encoding.encode_ordinary(value.as_py() or ""), np.uint16)
-                    n = len(ids) // SEQUENCE_TOKENS + 1
-                    filled = np.full(n * SEQUENCE_TOKENS, END_TOKEN, "<u2")
-                    filled[: len(ids)] = ids
-                    for part in range(n):
-                        owners.append(i)
-                        parts.append(part)
-                        counts.append(min(SEQUENCE_TOKENS, len(ids) + 1 - part * SEQUENCE_TOKENS))
-                        rows.append(filled[part * SEQUENCE_TOKENS : (part + 1) * SEQUENCE_TOKENS].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owners, pa.int64())), pa.array(parts, pa.int64()), pa.array(counts, pa.int64()), pa.array(rows, pa.binary())],
-                    names=["doc_id", "part", "n_tokens", "tokens"],
-                )
+            for start in range(0, whole.num_rows, DOCS_AT_ONCE):
+                batch = whole.slice(start, DOCS_AT_ONCE)
+                ids = [np.array([*encoding.encode_ordinary(t.as_py() or ""), END_TOKEN], np.uint16) for t in batch.column(1)]
+                yield _packed(ids, batch.column(0))
 
     rows = docs.select("doc_id", "text")
-    schema = extended(rows.select("doc_id"), "part long, n_tokens long, tokens binary")
-    return rows.mapInArrow(per_batch, schema)
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(per_batch, f"doc_ids array<{kind}>, skipped long, n_tokens long, packed binary")
 
 
 def write_training_order(docs: DataFrame, path: str | None = None, ranks: str | None = None, key: int = KEY) -> DataFrame:
     """Writes all sequences to `path` (a new folder; by default in the shared scratch folder)
-    and returns where each is: doc_id, part, n_tokens, slot (its place in the training
+    and returns where each is: doc_ids, skipped, n_tokens, slot (its place in the training
     order), shard (the number in the file's name) and byte_offset in that shard.
 
     Shard files are written by Spark's committer, so a lost task leaves nothing behind. The
-    order depends on the key and on the order of the rows read. Repeated rows each get
-    sequences; an empty table writes an empty folder."""
+    order depends on the key and on the order of the rows read. Repeated rows are each
+    written; an empty table writes an empty folder."""
     spark = docs.sparkSession
     path = path or scratch_path(spark, "token-shards")
     # The row number is stored with the row: the task in the upper bits, its rows counted below.
@@ -128,19 +145,27 @@ def write_training_order(docs: DataFrame, path: str | None = None, ranks: str |
     def slot_of(numbers: pd.Series) -> pd.Series:
         return pd.Series(training_slots(numbers.to_numpy(), total, key))
 
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor()
+        for batch in batches:
+            tokens = pa.array([unpack.decompress(x.as_py()) for x in batch.column(0)], pa.binary())
+            yield pa.RecordBatch.from_arrays([tokens], names=["tokens"])
+
     numbered = rows.withColumn("task", task).join(F.broadcast(starts), "task")
     number = F.col("start") + F.col("row_no").bitwiseAND(F.lit((1 << 33) - 1))
     placed = numbered.withColumn("slot", slot_of(number)).withColumn("shard", F.floor(F.col("slot") / SHARD_SEQUENCES).cast("int"))
     (
-        placed.select("slot", "shard", F.col("tokens").cast("string").alias("line"))
+        placed.select("slot", "shard", "packed")
         .repartitionById(max(1, -(-total // SHARD_SEQUENCES)), "shard")
         .sortWithinPartitions("slot")
-        .select("line")
+        .select("packed")
+        .mapInArrow(unpacked, "tokens binary")
+        .select(F.col("tokens").cast("string"))
         .write.option("lineSep", "\n")
         .text(path)
     )
     return placed.select(
-        "doc_id", "part", "n_tokens", "slot", "shard", (F.col("slot") % SHARD_SEQUENCES * STRIDE).alias("byte_offset")
+        "doc_ids", "skipped", "n_tokens", "slot", "shard", (F.col("slot") % SHARD_SEQUENCES * STRIDE).alias("byte_offset")
     )
 
 
