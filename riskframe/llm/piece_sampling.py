@@ -31,7 +31,7 @@ SPACE = 0x2581
 #: Stands for a space mark that is itself part of a text; no piece holds it.
 LITERAL_MARK = 0x110000
 #: Characters segmented at once; longer texts are cut between words.
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -257,8 +257,8 @@ def encode_sampled(docs: DataFrame, model: str | None = None, temperature: float
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = lattice(path, temperature)
         for whole in batches:
-            for start in range(0, whole.num_rows, 512):
-                batch = whole.slice(start, 512)
+            for start in range(0, whole.num_rows, 128):
+                batch = whole.slice(start, 128)
                 texts = batch.column(2).to_pylist()
                 found = pieces.sample([t or "" for t in texts], batch.column(1).to_pylist())
                 ids = [None if t is None else x for t, x in zip(texts, found)]
