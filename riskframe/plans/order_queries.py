@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import clusters, features, model, monitoring, order_log, profiles, rules
+from riskframe.operators import clusters, evidence, features, forecast, model, monitoring, order_log, profiles, rules
 from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import read_table
 from riskframe.streaming import bursts as bursts_stream
@@ -273,3 +273,13 @@ def fraud_model_weekly_auc(spark: SparkSession, folder: str, history: str | None
     weekly = cut_lineage(monitoring.weekly_auc(scored.join(orders, "delivery_id")))
     weekly.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(history)
     return weekly
+
+
+def chargeback_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected final chargeback rate of each order week."""
+    return forecast.chargeback_forecast(current(spark, folder), states(spark, folder))
+
+
+def dispute_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier undisputed orders behind each open dispute."""
+    return evidence.dispute_evidence(labeled_orders(spark, folder), states(spark, folder))

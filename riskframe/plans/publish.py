@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import order_log
+from riskframe.operators import blocklist, order_log
 from riskframe.plans import order_queries
-from riskframe.sources.versioned import committed_version, read_version, write_version
+from riskframe.session import scratch_path
+from riskframe.sources.versioned import committed_version, next_version, read_version, write_version
 
 
 def write_enriched_table(spark: SparkSession, folder: str, out_path: str) -> None:
@@ -29,6 +30,18 @@ def write_cluster_table(spark: SparkSession, folder: str, out_path: str) -> None
     order_queries.linked_account_clusters(spark, folder).write.mode("overwrite").parquet(out_path)
 
 
+def publish_blocklist(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Commits the current blocklist as the next version of the table at ``root`` and returns
+    it; readers see the old list or the new one, never a part."""
+    listed = blocklist.entity_blocklist(order_queries.labeled_orders(spark, folder), order_queries.states(spark, folder))
+    return read_version(spark, root, write_version(listed, root, next_version(spark, root)))
+
+
+def entity_blocklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the blocklist to a fresh scratch table and returns it."""
+    return publish_blocklist(spark, folder, scratch_path(spark, "blocklist"))
+
+
 def _week_fingerprints(df: DataFrame) -> DataFrame:
     """Order-independent fingerprint and row count per week."""
     h = F.xxhash64(*[F.col(c) for c in df.columns if c != "week_start"])
