@@ -240,10 +240,10 @@ def order_stream_daily_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_fraud_model(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
     """Trains and scores the fraud model, saving the model and its areas under the ROC
-    curve (model and third-party score alone) under ``out_root``."""
+    curve (model and third-party score alone) under ``out_root``, a new folder."""
     scored, aucs = model.train_and_score(enriched(spark, folder), f"{out_root}/model")
-    spark.createDataFrame(sorted(aucs.items()), "metric string, value double").coalesce(1).write.mode(
-        "overwrite").parquet(f"{out_root}/metrics")
+    spark.createDataFrame(sorted(aucs.items()), "metric string, value double").coalesce(1).write.parquet(
+        f"{out_root}/metrics")
     return scored
 
 

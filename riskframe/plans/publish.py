@@ -1,5 +1,6 @@
 """Publishing jobs over the order log, charges and disputes: the enriched order table,
-the flags table, the ring table, weekly score feedback and the current-orders upsert."""
+the flags table, the ring table, the blocklist, weekly score feedback and the current-orders
+upsert. Tables are written as committed versions (see ``riskframe.sources.versioned``)."""
 
 from __future__ import annotations
 
@@ -10,31 +11,30 @@ from pyspark.sql import functions as F
 from riskframe.operators import blocklist, order_log
 from riskframe.plans import order_queries
 from riskframe.session import scratch_path
-from riskframe.sources.versioned import committed_version, next_version, read_version, write_version
+from riskframe.sources.versioned import committed_version, publish_table, read_version, write_version
 
 
 def write_enriched_table(spark: SparkSession, folder: str, out_path: str) -> None:
     """Writes the enriched order table partitioned by order date (null dates together)."""
-    enriched = order_queries.history_features_build(spark, folder)
-    enriched.withColumn("order_date", F.to_date("created_at")).write.mode("overwrite").partitionBy(
-        "order_date").parquet(out_path)
+    enriched = order_queries.history_features_build(spark, folder).withColumn("order_date", F.to_date("created_at"))
+    publish_table(enriched, out_path, ["order_date"])
 
 
 def write_flags_table(spark: SparkSession, folder: str, out_path: str) -> None:
     """Writes the seven rule flags of every current order."""
-    order_queries.risk_rule_flags(spark, folder).write.mode("overwrite").parquet(out_path)
+    publish_table(order_queries.risk_rule_flags(spark, folder), out_path)
 
 
 def write_cluster_table(spark: SparkSession, folder: str, out_path: str) -> None:
     """Writes the linked-account rings."""
-    order_queries.linked_account_clusters(spark, folder).write.mode("overwrite").parquet(out_path)
+    publish_table(order_queries.linked_account_clusters(spark, folder), out_path)
 
 
 def publish_blocklist(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Commits the current blocklist as the next version of the table at ``root`` and returns
     it; readers see the old list or the new one, never a part."""
     listed = blocklist.entity_blocklist(order_queries.labeled_orders(spark, folder), order_queries.states(spark, folder))
-    return read_version(spark, root, write_version(listed, root, next_version(spark, root)))
+    return publish_table(listed, root)
 
 
 def entity_blocklist(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 
-def _csv_files(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """CSV files with their columns matched by name. Spark matches CSV columns by place, so
-    files are read together only if their header rows agree."""
+def csv_files(spark: SparkSession, files: list[str], multi_line: bool = True) -> list[tuple[str, DataFrame]]:
+    """CSV files with header rows as text tables, one for each layout, with its first file.
+
+    Spark matches CSV columns by place, so files are read together only if their header rows
+    agree."""
     options = {"header": "true", "multiLine": str(multi_line).lower(), "escape": '"'}
-    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").orderBy("path").collect()]
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for file in files:
         header = spark.read.options(header="true", escape='"').csv(file).columns
@@ -27,8 +28,8 @@ def _csv_files(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
         schema = StructType()
         for name in names:
             schema.add(name, StringType())
-        parts.append(spark.read.options(**options).schema(schema).csv(own))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        parts.append((own[0], spark.read.options(**options).schema(schema).csv(own)))
+    return parts
 
 
 def load_order_sheet(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
@@ -43,7 +44,8 @@ def load_order_sheet(spark: SparkSession, path: str, fmt: str = "parquet", multi
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = _csv_files(spark, path, multi_line)
+        files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").orderBy("path").collect()]
+        df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [x for _, x in csv_files(spark, files, multi_line)])
     elif fmt == "json":
         df = spark.read.option("primitivesAsString", "true").json(path)
     else:
