@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import clusters, evidence, features, forecast, model, monitoring, order_log, profiles, rules
+from riskframe.operators import backtest, clusters, evidence, features, forecast, model, monitoring, order_log, profiles, rules
 from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import read_table
 from riskframe.streaming import bursts as bursts_stream
@@ -283,3 +283,9 @@ def chargeback_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def dispute_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Earlier undisputed orders behind each open dispute."""
     return evidence.dispute_evidence(labeled_orders(spark, folder), states(spark, folder))
+
+
+def rule_backtest_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """What each risk rule would have caught and cost, week by week, with past knowledge only."""
+    log, disputes = read_table(spark, folder, "order_log"), read_table(spark, folder, "disputes")
+    return backtest.rule_backtest_weekly(log, disputes, enriched(spark, folder))
