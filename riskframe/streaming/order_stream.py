@@ -1,22 +1,18 @@
 """Daily order volume, value and risk-score figures maintained from the order log stream.
 
-Amended versions replace earlier ones: a per-delivery state (in the checkpointed state
-store) keeps the delivery's current version and first-seen time, and every change emits
-the old version's contribution negated and the new one's. A foreachBatch sink adds these
-deltas to a versioned daily table, which is therefore updated in place, and no row is
-dropped for lateness.
+Amended versions replace earlier ones. Each micro-batch stores the latest version it brings
+of every delivery in a folder of its own, looks up what earlier batches stored of these
+deliveries, and takes the old version's figures off its day and adds those of the new one. The
+daily table is therefore updated in place, and no row is dropped for lateness. A batch that
+runs again after a stop rewrites its own folder and its own version of the daily table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.order_log import TIE_BREAK
-from riskframe.session import ship_package
 from riskframe.sources.versioned import read_version
 from riskframe.streaming.common import add_batch, file_stream, run_to_end
 
@@ -25,99 +21,42 @@ ORDER_LOG_SCHEMA = (
     "platform string, device_id bigint, address_id bigint, card_id bigint, gov bigint, "
     "risk_score double, user_agent string"
 )
+# What decides between versions, in this order; the agent text would come last and has no figures.
+VERSION_FIELDS = ["ingested_at", *[c for c in TIE_BREAK if c != "user_agent"]]
+MEASURES = ["orders", "gov_cents", "score_sum", "score_n", "late_orders"]
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# Fields compared to pick the current version: ingested time, then the tie-break columns.
-_ORDER_FIELDS = ["ingested_us", "gov", "risk_score", "created_us", "consumer_id", "device_id", "address_id",
-                 "card_id", "platform", "user_agent"]
+def _figures(version: str, first_seen: str, sign: int) -> Column:
+    """What a delivery's version adds to its day, or takes off it with ``sign`` -1."""
+    created, score = F.col(f"{version}.created_at"), F.col(f"{version}.risk_score")
+    late = F.col(first_seen) > created + F.make_dt_interval(hours=F.lit(1))
+    return F.struct(
+        F.to_date(created).alias("date"),
+        F.lit(sign).cast("bigint").alias("orders"),
+        (sign * F.coalesce(F.col(f"{version}.gov"), F.lit(0))).alias("gov_cents"),
+        # Exact decimals, so a replaced version's score cancels without rounding drift.
+        (sign * F.coalesce(score, F.lit(0.0))).cast("decimal(38,12)").alias("score_sum"),
+        (sign * score.isNotNull().cast("bigint")).alias("score_n"),
+        (sign * late.cast("bigint")).alias("late_orders"),
+    )
 
-STATE_SCHEMA = (
-    "ingested_us long, gov long, risk_score double, created_us long, consumer_id long, device_id long, "
-    "address_id long, card_id long, platform string, user_agent string, first_seen_us long"
-)
-DELTA_SCHEMA = "day long, orders long, gov_cents long, score_sum double, score_n long, late_orders long"
-MEASURES = ["orders", "gov_cents", "score_sum", "score_n", "late_orders"]
-HOUR_US = 3_600_000_000
-DAY_US = 86_400_000_000
-
-
-def _rank(row: dict) -> tuple:
-    """Sort key of a version; nulls sort lowest."""
-    return tuple((0,) if row[f] is None or (isinstance(row[f], float) and pd.isna(row[f])) else (1, row[f])
-                 for f in _ORDER_FIELDS)
-
-
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _contribution(cur: dict, first_seen: int, sign: int) -> dict | None:
-    if cur["created_us"] is None:
-        return None
-    score = cur["risk_score"]
-    return {
-        "day": cur["created_us"] // DAY_US,
-        "orders": sign,
-        "gov_cents": sign * (cur["gov"] or 0),
-        "score_sum": float(sign * score) if score is not None else 0.0,
-        "score_n": sign if score is not None else 0,
-        "late_orders": sign if first_seen > cur["created_us"] + HOUR_US else 0,
-    }
-
-
-def _track_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per delivery: fold the new rows into the stored current version and emit the
-    change in its daily contribution."""
-    old = None
-    if state.exists:
-        vals = state.get
-        names = STATE_SCHEMA_FIELDS
-        old = dict(zip(names, vals))
-    best = None
-    first_seen = old["first_seen_us"] if old else None
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            rec = {k: _clean(v) for k, v in rec.items()}
-            first_seen = rec["ingested_us"] if first_seen is None else min(first_seen, rec["ingested_us"])
-            if best is None or _rank(rec) > _rank(best):
-                best = rec
-    cur = old
-    if best is not None and (old is None or _rank(best) > _rank(old)):
-        cur = best
-    out = []
-    if old is not None:
-        before = _contribution(old, old["first_seen_us"], -1)
-        if before:
-            out.append(before)
-    after = _contribution(cur, first_seen, 1)
-    if after:
-        out.append(after)
-    state.update(tuple(cur[f] for f in STATE_SCHEMA_FIELDS[:-1]) + (first_seen,))
-    yield pd.DataFrame(out, columns=["day", *MEASURES])
-
-
-STATE_SCHEMA_FIELDS = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
-
-
-def _micros(c: str):
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {c})")
-
-
-def _prepared(stream: DataFrame) -> DataFrame:
-    us = _micros
-    return stream.select(
-        "delivery_id",
-        us("ingested_at").alias("ingested_us"),
-        us("created_at").alias("created_us"),
-        *[c for c in TIE_BREAK if c != "created_at"],
+
+def _process_batch(batch: DataFrame, batch_id: int, work_root: str) -> None:
+    path = f"{work_root}/versions"
+    brought = batch.groupBy("delivery_id").agg(
+        F.max(F.struct(*VERSION_FIELDS)).alias("version"), F.min("ingested_at").alias("first_seen")
     )
+    brought.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    schema = f"{brought.schema.toDDL()}, batch bigint"
+    stored = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("batch") <= batch_id)
+    touched = stored.where(F.col("batch") == batch_id).select("delivery_id")
+    earlier = F.col("batch") < batch_id
+    versions = stored.join(touched, "delivery_id", "left_semi").groupBy("delivery_id").agg(
+        F.max(F.when(earlier, F.col("version"))).alias("old"), F.min(F.when(earlier, F.col("first_seen"))).alias("old_seen"),
+        F.max("version").alias("new"), F.min("first_seen").alias("new_seen"),
+    )
+    deltas = versions.select(F.inline(F.array(_figures("old", "old_seen", -1), _figures("new", "new_seen", 1))))
+    add_batch(deltas.where(F.col("date").isNotNull()), batch_id, f"{work_root}/daily", ["date"], MEASURES)
 
 
 def run_daily_order_trends(
@@ -125,18 +64,11 @@ def run_daily_order_trends(
 ) -> DataFrame:
     """Processes every order-log file available under ``source`` (resuming from the
     checkpoints under ``work_root``) and returns the daily figures."""
-    ship_package(spark)
-    rows = _prepared(file_stream(spark, source, ORDER_LOG_SCHEMA, files_per_batch))
-    deltas = rows.groupBy("delivery_id").applyInPandasWithState(
-        _track_delivery, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
-    )
-    # Exact decimal sums, so a replaced version's score cancels without rounding drift.
-    deltas = deltas.withColumn("score_sum", F.col("score_sum").cast("decimal(38,12)"))
-    root = f"{work_root}/daily"
     q = (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{work_root}/_checkpoints/daily")
-        .foreachBatch(lambda b, i: add_batch(b, i, root, ["day"], MEASURES))
+        file_stream(spark, source, ORDER_LOG_SCHEMA, files_per_batch)
+        .select("delivery_id", *VERSION_FIELDS)
+        .writeStream.option("checkpointLocation", f"{work_root}/_checkpoints/daily")
+        .foreachBatch(lambda b, i: _process_batch(b, i, work_root))
         .trigger(availableNow=True)
         .start()
     )
@@ -150,7 +82,7 @@ def daily_order_trends(spark: SparkSession, work_root: str) -> DataFrame:
     if daily is None:
         return spark.createDataFrame([], "date date, orders bigint, gov_cents bigint, avg_risk_score double, late_orders bigint")
     return daily.where(F.col("orders") > 0).select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("date"),
+        "date",
         F.col("orders").cast("bigint"),
         F.col("gov_cents").cast("bigint"),
         F.when(F.col("score_n") > 0, F.col("score_sum").cast("double") / F.col("score_n")).alias("avg_risk_score"),
