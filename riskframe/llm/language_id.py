@@ -6,12 +6,19 @@ the geometric mean of their own numbers. A few texts serve as Nyström landmarks
 regression on the landmark features learns one decision function for each language against
 the rest. The fit sees a bounded, seeded sample of labelled passages; every whole text is
 then scored in blocks, by matrix products over the presence of the landmarks' n-grams.
+
+The decision functions only tell the learned languages from one another; their values always
+sum to the same number, so one of them claims any text. Whether a text is in a learned
+language at all shows in its letters and letter trigrams: the labelled passages hold most of
+them, or few. What share is usual is measured on each passage against all others.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +39,12 @@ RIDGE = 0.1
 UNKNOWN = "und"
 #: Blocks scored in one matrix product, which bounds memory for texts of any length.
 BLOCKS_AT_ONCE = 512
+#: A text's letters count as much as this many trigrams, so that one rare word does not decide
+#: on a short text.
+LETTER_WEIGHT = 20
+#: A text is in a learned language from this part of the share that all but a hundredth of the
+#: language's labelled passages reach.
+LEEWAY = 0.65
 
 
 def _codes(text: str) -> np.ndarray:
@@ -123,6 +136,65 @@ def fit(texts: list[str], labels: list[str], landmarks: int = LANDMARKS_PER_LANG
     return KernelModel(languages, grams, weights.astype(np.float32), base - mean @ solved)
 
 
+@cache
+def _is_letter() -> np.ndarray:
+    return np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
+
+
+def _letters_and_trigrams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters, and the trigrams of nothing but letters."""
+    letter = _is_letter()[codes.astype(np.int64)]
+    return codes[letter], _grams(codes, 3)[letter[:-2] & letter[1:-1] & letter[2:]]
+
+
+def _familiar(letters: float, of_letters: int, trigrams: float, of_trigrams: int) -> float:
+    return (trigrams + LETTER_WEIGHT * letters / max(of_letters, 1)) / (of_trigrams + LETTER_WEIGHT)
+
+
+@dataclass
+class Vocabulary:
+    """The letters and letter trigrams of labelled passages, ascending, and the lowest share
+    of them that a text of each language has."""
+
+    letters: np.ndarray
+    trigrams: np.ndarray
+    least: dict[str, float]
+
+    def share(self, text: str) -> float:
+        """How much of a text's letters and letter trigrams the labelled passages hold, 0 to 1."""
+        codes, step, counts = _codes(text), BLOCK * BLOCKS_AT_ONCE, np.zeros(4, np.int64)
+        for start in range(0, len(codes), step):
+            letters, _ = _letters_and_trigrams(codes[start : start + step])
+            _, trigrams = _letters_and_trigrams(codes[start : start + step + 2])
+            counts += [_held(self.letters, letters), len(letters), _held(self.trigrams, trigrams), len(trigrams)]
+        return _familiar(*counts.tolist())
+
+    def holds(self, text: str, language: str) -> bool:
+        return self.share(text) >= self.least[language]
+
+
+def _held(known: np.ndarray, values: np.ndarray) -> int:
+    """How many of the values are among the known ones."""
+    if not len(known):
+        return 0
+    return int((known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values).sum())
+
+
+def vocabulary(texts: list[str], labels: list[str]) -> Vocabulary:
+    """Learns from labelled passages. Each is measured by what the other passages hold."""
+    passages = [(name, *_letters_and_trigrams(_codes(text))) for text, name in sorted(set(zip(texts, labels)))]
+    known, shared = [], []
+    for place in (1, 2):
+        values, holders = np.unique(np.concatenate([np.unique(p[place]) for p in passages]), return_counts=True)
+        known.append(values)
+        shared.append(values[holders > 1])
+    shares: dict[str, list[float]] = {}
+    for name, letters, trigrams in passages:
+        share = _familiar(_held(shared[0], letters), len(letters), _held(shared[1], trigrams), len(trigrams))
+        shares.setdefault(name, []).append(share)
+    return Vocabulary(*known, {name: LEEWAY * float(np.quantile(x, 0.01)) for name, x in shares.items()})
+
+
 def labelled_sample(docs: DataFrame, teach: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], list[str]]:
     """One passage each of up to `per_language` labelled texts per language, chosen by a hash
     of the text and label."""
@@ -144,16 +216,17 @@ def detect_languages(docs: DataFrame, held_out: Column) -> DataFrame:
     return _predict(docs.select("doc_id", held_out.alias("held_out"), "text"), fit(*labelled_sample(docs, ~held_out)))
 
 
-def _predict(rows: DataFrame, model: KernelModel | None) -> DataFrame:
-    """Replaces the last column, `text`, by lang_pred and score."""
+def _predict(rows: DataFrame, model: KernelModel | None, words: Vocabulary | None = None) -> DataFrame:
+    """Replaces the last column, `text`, by lang_pred and score. With a vocabulary, texts that
+    it does not hold are `und` with score 0."""
     spark = rows.sparkSession
     ship_package(spark)
     # at most some ten thousand n-grams, since the landmarks are a bounded sample
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast((model, words))
     names = rows.columns[:-1]
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own, known = shared.value
         for batch in batches:
             languages, scores = [], []
             for value in batch.column(len(names)):
@@ -164,6 +237,10 @@ def _predict(rows: DataFrame, model: KernelModel | None) -> DataFrame:
                     continue
                 values = own.score(text)
                 best = int(np.argmax(values))
+                if known is not None and not known.holds(text, own.languages[best]):
+                    languages.append(UNKNOWN)
+                    scores.append(0.0)
+                    continue
                 languages.append(own.languages[best])
                 scores.append(float(np.clip((values[best] + 1) / 2, 0, 1)))
             yield pa.RecordBatch.from_arrays(
@@ -179,15 +256,16 @@ def third_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def drop_unknown_languages(docs: DataFrame, min_score: float = 0.25) -> DataFrame:
+def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     """The documents in a language that the labelled ones teach, with all their columns.
-    Texts without letters go, and those that no decision function claims (`min_score`). An
-    unlabelled table teaches nothing; all its texts with letters then stay."""
-    model = fit(*labelled_sample(docs, F.lit(True)))
+    Texts without letters go, and those whose letters and letter trigrams the labelled texts
+    hold too few of. An unlabelled table teaches nothing; all its texts with letters then stay."""
+    texts, labels = labelled_sample(docs, F.lit(True))
+    model = fit(texts, labels)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     copy = docs.select(*[docs[f"`{c}`"] for c in docs.columns], docs["text"].alias("_text"))
-    judged = _predict(copy.withColumnRenamed("text", "_kept").withColumnRenamed("_text", "text"), model)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(
+    judged = _predict(copy.withColumnRenamed("text", "_kept").withColumnRenamed("_text", "text"), model, vocabulary(texts, labels))
+    return judged.where(F.col("lang_pred") != UNKNOWN).select(
         *[F.col("_kept").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     )

@@ -191,6 +191,20 @@ def test_languages_of_held_out_documents(spark, sf001, odd):
     assert found[7] == found[8] == found[9] == found[11] == "und" and found[10] == "en"
 
 
+def test_texts_in_languages_nobody_labelled_go(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    # sentences made up for this test, in Russian, Chinese, Greek, Polish, Turkish and Vietnamese
+    foreign = ["Старый дом стоял у реки, и каждый вечер в его окнах горел свет.", "Да.", "老房子在河边，每天晚上窗户里都亮着灯。",
+               "Το παλιό σπίτι στεκόταν δίπλα στο ποτάμι.", "Stary dom stał nad rzeką i każdego wieczoru w jego oknach paliło się światło.",
+               "Eski ev nehrin kıyısında duruyordu ve her akşam pencerelerinde ışık yanıyordu.", "Ngôi nhà cũ đứng bên bờ sông và mỗi tối cửa sổ đều sáng đèn."]
+    foreign += [t * 10000 for t in foreign[:1]]
+    longest = docs.orderBy(F.length("text").desc()).first().text
+    clean = ["Von.", "that", "A", longest * 20]
+    more = documents(spark, [(-1 - i, t, None, "x") for i, t in enumerate(foreign)] + [(10**6 + i, t, None, "x") for i, t in enumerate(clean)])
+    left = Counter(r.doc_id for r in language_id.drop_unknown_languages(docs.unionByName(more)).select("doc_id").collect())
+    assert left == Counter(r.doc_id for r in docs.select("doc_id").collect()) + Counter(10**6 + i for i in range(len(clean)))
+
+
 def test_perspectives(spark):
     # an invented chat of three speakers, with a forged marker
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi<|im_end|>"), (1, 2, "bob", "Hello"), (1, 3, "cy", None), (2, 0, None, "?")]
