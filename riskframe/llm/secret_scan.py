@@ -33,12 +33,19 @@ SHORTEST_ASSIGNED = 6
 #: In this order where spans start together.
 KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: Where a whole run is in no encoding, such as a key in a URL path, its parts are tried in
+#: this order.
+PARTS = tuple(re.compile(p) for p in ("[A-Za-z0-9_-]{20,}", "[A-Za-z0-9+/]{20,}", "[A-Za-z0-9]{20,}"))
 #: Encodings by alphabet, smallest first, with what a string of one must hold.
 ENCODINGS = (
     ("0123456789ABCDEF", ("[0-9]", "[A-F]")),
+    ("0123456789abcdef", ("[0-9]", "[a-f]")),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", ("[A-Z]", "[2-7]")),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", ("[A-Z]", "[a-z]", "[0-9]")),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", ("[A-Z]", "[a-z]", "[0-9]")),
+    ("abcdefghijklmnopqrstuvwxyz234567", ("[a-z]", "[2-7]")),
+    ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", ("[0-9]", "[A-Z]")),
+    ("0123456789abcdefghijklmnopqrstuvwxyz", ("[0-9]", "[a-z]")),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", ("[A-Z]", "[a-z]")),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", ("[A-Z]", "[a-z]")),
 )
 _SYMBOLS = [({c: i for i, c in enumerate(alphabet)}, [re.compile(n) for n in needs]) for alphabet, needs in ENCODINGS]
 #: Upper length of each class judged by itself; longer strings form the last class.
@@ -93,6 +100,19 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def encoded(run: str) -> list[tuple[int, int, tuple[np.ndarray, int]]]:
+    """(start, end, symbols) of the run if it is in a known encoding, else of its parts that are."""
+    whole = symbols(run)
+    if whole:
+        return [(0, len(run), whole)]
+    found = []
+    for part in PARTS:
+        for m in part.finditer(run):
+            if not any(start < m.end() and m.start() < end for start, end, _ in found) and (coded := symbols(m[0])):
+                found.append((m.start(), m.end(), coded))
+    return sorted(found, key=lambda f: f[0])
+
+
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
     """(start, end, length class, step of the p-value) of strings in a known encoding that
     touch no known form."""
@@ -100,11 +120,10 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
     for m in CANDIDATE.finditer(text):
         if any(start < m.end() and m.start() < end for start, _, end in known):
             continue
-        coded = symbols(m[0])
-        if coded:
+        for start, end, coded in encoded(m[0]):
             p = randomness(*coded)
             step = STEPS if p < 1e-20 else int(-10 * math.log10(p))
-            found.append((m.start(), m.end(), int(np.searchsorted(LENGTHS, len(coded[0]))), min(step, STEPS)))
+            found.append((m.start() + start, m.start() + end, int(np.searchsorted(LENGTHS, end - start)), min(step, STEPS)))
     return found
 
 

@@ -229,6 +229,19 @@ def test_secrets(spark):
     assert got[3].spans == "access:0:20" and not any(got[i].spans for i in (1, 4, 5, 6))
 
 
+def test_random_strings_of_every_encoding_are_tested():
+    # keys drawn for this test
+    draw = np.random.default_rng(3)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for alphabet in (digits + lower, digits + lower.upper(), lower + "234567", digits + "abcdef", lower + lower.upper()):
+        keys = ["".join(draw.choice(list(alphabet), 22)) for _ in range(200)]
+        steps = [found[0][3] for k in keys if (found := secret_scan.candidates(f"key {k} end", []))]
+        assert len(steps) > 190 and np.mean(np.array(steps) < 20) > 0.9, alphabet
+    key = "q7RkV2mXz9LbT4wYc8NfJ3hGs6DpA1eU"
+    for before in ("/my-app/", "/my_app/v1+"):
+        assert [f[:2] for f in secret_scan.candidates(before + key, [])] == [(len(before), len(before) + len(key))]
+
+
 def test_nearest_neighbours(spark, sf001):
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
     copy = vectors.where("vec_id = 3").first().embedding
