@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import chat, exact_dedup, language_id, mixing, piece_sampling, secret_scan, simhash
-from riskframe.llm import token_shards, url_filter, vector_search
+from riskframe.llm import token_shards, url_filter, vector_search, warc
+from riskframe.session import scratch_path
 from riskframe.sources import read_table
 
 
@@ -58,3 +59,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives every page and reads its record back."""
+    return warc.page_records(read_table(spark, folder, "pages"), scratch_path(spark, "web-archive"))
