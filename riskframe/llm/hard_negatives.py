@@ -14,9 +14,11 @@ batches, and the best of all shards are the answer.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -36,25 +38,30 @@ SHARD_VECTORS, AT_ONCE = 8192, 64
 _FAR = 2**63 - 1
 
 
-def _edges(size, parts: int):
+def _edges(size: int, parts: int) -> list[int]:
     return [size * i // parts for i in range(parts + 1)]
 
 
-def _summary(vector: Column) -> list[Column]:
-    """The means and the deviations of all segments, level by level."""
-    size = F.size(vector)
-    bounds = [(F.floor(size * i / n), F.floor(size * (i + 1) / n)) for n in LEVELS for i in range(n)]
-    segments = F.array(*[F.slice(vector, (a + 1).cast("int"), (b - a).cast("int")) for a, b in bounds])
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces each `embedding` by its whole-numbered `vector` and adds the means and the
+    deviations of all segments, level by level."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column("embedding"))
+        for size in pc.unique(lengths).to_pylist():
+            run = batch.filter(pc.equal(lengths, size))
+            values = run.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(run.num_rows, size)
+            steps = np.clip(np.floor(values.astype(np.float64) * SCALE), -_FAR, _FAR)
+            segments = [steps[:, a:b] for parts in LEVELS for a, b in pairwise(_edges(size, parts))]
+            means = [x.mean(axis=1) if x.shape[1] else np.zeros(len(x)) for x in segments]
+            deviations = [x.std(axis=1) if x.shape[1] else np.zeros(len(x)) for x in segments]
 
-    def mean(values: Column) -> Column:
-        total = F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
-        return F.coalesce(F.try_divide(total, F.size(values)), F.lit(0.0))
+            def lists(matrix: np.ndarray) -> pa.ListArray:
+                return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32()), matrix.ravel())
 
-    def deviation(values: Column) -> Column:
-        centre = mean(values)
-        return F.sqrt(mean(F.transform(values, lambda x: (x - centre) * (x - centre))))
-
-    return [F.transform(segments, mean).alias("means"), F.transform(segments, deviation).alias("deviations")]
+            yield pa.RecordBatch.from_arrays(
+                [*run.columns[:3], lists(steps), lists(np.stack(means, axis=1)), lists(np.stack(deviations, axis=1))],
+                names=["vec_id", "anchor", "label", "vector", "means", "deviations"],
+            )
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -175,9 +182,9 @@ def hard_negatives(
         F.coalesce(is_anchor, F.lit(False)).alias("anchor"),
     )
     usable = usable.groupBy("vec_id").agg(F.min(F.struct("embedding", "label")).alias("row"), F.max("anchor").alias("anchor"))
-    steps = F.transform("row.embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    usable = usable.select("vec_id", "anchor", F.col("row.label").alias("label"), steps.alias("vector"))
-    rows = stored(usable.select("*", *_summary(F.col("vector"))), "segment-summaries")
+    usable = usable.select("vec_id", "anchor", "row.label", "row.embedding")
+    schema = "vec_id long, anchor boolean, label long, vector array<double>, means array<double>, deviations array<double>"
+    rows = stored(usable.mapInArrow(_described, schema), "segment-summaries")
     anchors = rows.where("anchor")
     anything = {"positive_id": F.lit(None).cast("long"), "low": F.lit(-_FAR), "high": F.lit(_FAR)}
     own = _search(rows, anchors.withColumns(anything), positives, shard_vectors)
