@@ -28,16 +28,22 @@ def salted_lookup(
     return _null_safe_join(salted_big, salted_small, [*keys, "_salt"], how).drop("_salt")
 
 
-def skewed_lookup(rows: DataFrame, table: DataFrame, key: str, share: int = 1000) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, share: int = 1000) -> list:
+    """The keys that more than one in ``share`` rows carry; there are fewer than ``share``."""
+    limit = rows.count() / share
+    heavy = rows.groupBy(key).count().where((F.col("count") > limit) & (F.col("count") > 1)).where(F.col(key).isNotNull())
+    return [r[0] for r in heavy.select(key).collect()]
+
+
+def skewed_lookup(rows: DataFrame, table: DataFrame, key: str, share: int = 1000, hot: list | None = None) -> DataFrame:
     """Inner join of stored rows to a table with one row per key, when any key may hold a
     large part of the rows.
 
     Keys that more than one in ``share`` rows carry number fewer than ``share``: their table
     rows are broadcast, so their rows stay where they are. All other rows are shuffled by
-    key. ``rows`` and ``table`` are read more than once and should be stored."""
-    limit = rows.count() / share
-    heavy = rows.groupBy(key).count().where((F.col("count") > limit) & (F.col("count") > 1)).where(F.col(key).isNotNull())
-    hot = [r[0] for r in heavy.select(key).collect()]
+    key. ``rows`` and ``table`` are read more than once and should be stored. Loops over the
+    same rows can find their ``hot`` keys once, with ``hot_keys``."""
+    hot = hot_keys(rows, key, share) if hot is None else hot
     if not hot:
         return rows.join(table, key)
     of_hot = F.col(key).isin(hot)

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import backtest, clusters, evidence, features, forecast, model, monitoring, order_log, profiles, rules
+from riskframe.operators import backtest, clusters, evidence, features, forecast, model, monitoring, order_log, profiles
+from riskframe.operators import propagation, rule_sets, rules
 from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import read_table
 from riskframe.streaming import bursts as bursts_stream
+from riskframe.streaming import decline_alerts
 from riskframe.streaming import failed_charges as failed_charges_stream
 from riskframe.streaming import order_stream
 
@@ -289,3 +291,19 @@ def rule_backtest_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """What each risk rule would have caught and cost, week by week, with past knowledge only."""
     log, disputes = read_table(spark, folder, "order_log"), read_table(spark, folder, "disputes")
     return backtest.rule_backtest_weekly(log, disputes, enriched(spark, folder))
+
+
+def decline_then_order_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads orders and failed charges as streams and returns the alerts after their last batch."""
+    root, work = folder.rstrip("/"), scratch_path(spark, "decline-alerts")
+    return decline_alerts.run_decline_alerts(spark, f"{root}/order_log.parquet", f"{root}/failed_charges.parquet", work)
+
+
+def risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk that every account takes over from accounts with known fraud."""
+    return propagation.risk_propagation(labeled_orders(spark, folder))
+
+
+def rule_set_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk rules to switch on together under each daily limit of reviews."""
+    return rule_sets.rule_set_selection(_flags_with(spark, folder, ["created_at", "is_fraudulent_chargeback", "chargeback_cost"]))

@@ -30,6 +30,11 @@ def write_cluster_table(spark: SparkSession, folder: str, out_path: str) -> None
     publish_table(order_queries.linked_account_clusters(spark, folder), out_path)
 
 
+def write_risk_table(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Writes the propagated risk of every account."""
+    publish_table(order_queries.risk_propagation(spark, folder), out_path)
+
+
 def publish_blocklist(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Commits the current blocklist as the next version of the table at ``root`` and returns
     it; readers see the old list or the new one, never a part."""

@@ -24,10 +24,11 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_
     return reader.parquet(path)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str]) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str], replaced: DataFrame | None = None) -> None:
     """Replaces the rows of ``keys`` found in ``batch`` in the table at ``root``, writing
     version ``batch_id`` from the last version committed before it (so a replay of the
-    same batch rewrites the same version)."""
+    same batch rewrites the same version). ``replaced`` may name more keys than ``batch``
+    has rows for; their old rows go."""
     spark = batch.sparkSession
     prev_v = committed_version(spark, root, below=batch_id)
     batch = batch.persist()
@@ -35,7 +36,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str]) ->
         merged = batch
     else:
         prev = read_version(spark, root, prev_v)
-        merged = prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        merged = prev.join((batch if replaced is None else replaced).select(*keys), keys, "left_anti").unionByName(batch)
     write_version(merged, root, batch_id)
     batch.unpersist()
 
