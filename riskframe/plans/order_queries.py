@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import backtest, clusters, evidence, features, forecast, model, monitoring, order_log, profiles
-from riskframe.operators import propagation, rule_sets, rules
+from riskframe.operators import backtest, change_points, clusters, distinct_summaries, evidence, features, forecast, model
+from riskframe.operators import monitoring, order_log, profiles, propagation, rule_sets, rules, score_curve
 from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import read_table
 from riskframe.streaming import bursts as bursts_stream
@@ -307,3 +307,19 @@ def risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
 def rule_set_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The risk rules to switch on together under each daily limit of reviews."""
     return rule_sets.rule_set_selection(_flags_with(spark, folder, ["created_at", "is_fraudulent_chargeback", "chargeback_cost"]))
+
+
+def rate_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of days with a steady fraud rate, overall and per platform."""
+    return change_points.rate_change_points(labeled_orders(spark, folder))
+
+
+def score_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud probability of every risk score."""
+    return score_curve.score_probability(labeled_orders(spark, folder))
+
+
+def stored_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums the order log up by date, stores the summaries, and answers date ranges from them."""
+    summaries = distinct_summaries.add_to_summaries(read_table(spark, folder, "order_log"), scratch_path(spark, "daily-summaries"))
+    return distinct_summaries.distinct_in_ranges(summaries)

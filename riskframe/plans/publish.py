@@ -35,6 +35,11 @@ def write_risk_table(spark: SparkSession, folder: str, out_path: str) -> None:
     publish_table(order_queries.risk_propagation(spark, folder), out_path)
 
 
+def write_score_curve(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Writes the lookup table from risk score to fraud probability."""
+    publish_table(order_queries.score_probability(spark, folder), out_path)
+
+
 def publish_blocklist(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Commits the current blocklist as the next version of the table at ``root`` and returns
     it; readers see the old list or the new one, never a part."""

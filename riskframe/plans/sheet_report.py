@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import binning, correlations, digest, export_checks, insights, metrics, prepare
+from riskframe.operators import binning, correlations, digest, export_checks, insights, metrics, prepare, rate_cube
+from riskframe.session import cut_lineage
 from riskframe.sources import load_order_sheet
 
 
@@ -173,6 +174,11 @@ def insight_digest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fraud_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rates for every combination of segments, marked where chance does not explain them."""
+    return rate_cube.fraud_rate_cube(cut_lineage(prepared_sheet(spark, folder).select(*rate_cube.READ)))
+
+
 def _raw_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return load_order_sheet(spark, f"{folder.rstrip('/')}/order_sheet.parquet")
 
