@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import backtest, change_points, clusters, distinct_summaries, evidence, features, forecast, model
-from riskframe.operators import monitoring, order_log, profiles, propagation, rule_sets, rules, score_curve
+from riskframe.operators import backtest, change_points, clusters, device_links, distinct_summaries, evidence, features
+from riskframe.operators import forecast, fraud_patterns, model, monitoring, order_log, profiles, propagation, rule_sets
+from riskframe.operators import rules, score_curve
 from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import read_table
 from riskframe.streaming import bursts as bursts_stream
@@ -323,3 +324,23 @@ def stored_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sums the order log up by date, stores the summaries, and answers date ranges from them."""
     summaries = distinct_summaries.add_to_summaries(read_table(spark, folder, "order_log"), scratch_path(spark, "daily-summaries"))
     return distinct_summaries.distinct_in_ranges(summaries)
+
+
+def fraud_pattern_mining(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute combinations common among fraudulent orders, and how often they are fraud."""
+    items = fraud_patterns.order_items(labeled_orders(spark, folder), read_table(spark, folder, "failed_charges"))
+    return fraud_patterns.fraud_patterns(items)
+
+
+def relink_devices(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Writes the linked devices, and the measured share of all such pairs they are, under
+    ``out_root``, a new folder; returns the links."""
+    orders = cut_lineage(current(spark, folder).select("device_id", *device_links.TRACES))
+    device_links.device_relinking(orders).write.parquet(f"{out_root}/links")
+    links = spark.read.parquet(f"{out_root}/links")
+    device_links.share_found(links, orders).write.parquet(f"{out_root}/share_found")
+    return links
+
+
+def device_relinking(spark: SparkSession, folder: str) -> DataFrame:
+    return relink_devices(spark, folder, scratch_path(spark, "device-links"))

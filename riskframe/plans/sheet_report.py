@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import binning, correlations, digest, export_checks, insights, metrics, prepare, rate_cube
+from riskframe.operators import rate_intervals as intervals
 from riskframe.session import cut_lineage
 from riskframe.sources import load_order_sheet
 
@@ -179,6 +180,11 @@ def fraud_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
     return rate_cube.fraud_rate_cube(cut_lineage(prepared_sheet(spark, folder).select(*rate_cube.READ)))
 
 
+def rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The range within which chance moves each segment's fraud rate."""
+    return intervals.rate_intervals(cut_lineage(prepared_sheet(spark, folder).select(*intervals.READ)))
+
+
 def _raw_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return load_order_sheet(spark, f"{folder.rstrip('/')}/order_sheet.parquet")
 
