@@ -103,3 +103,20 @@ def normalize_reason(c: Column | str) -> Column:
 def reason_is_fraud(c: Column | str) -> Column:
     """1 when a normalized reason is fraud-like, else 0 (null included)."""
     return F.when(_col(c).isin(FRAUD_REASONS), 1).otherwise(0).cast("int")
+
+
+def field_names(names) -> list[str]:
+    """Column names trimmed and in lower case; a repeated one gets its number, as in ``gov_2``."""
+    found: list[str] = []
+    for name in (n.strip().lower() for n in names):
+        number, own = 1, name
+        while own in found:
+            number += 1
+            own = f"{name}_{number}"
+        found.append(own)
+    return found
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots or spaces, as it is written in an expression."""
+    return "`" + name.replace("`", "``") + "`"

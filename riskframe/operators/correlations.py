@@ -1,7 +1,7 @@
 """Correlation of every numeric field with the fraud label, and the top predictors.
 
-All features are reduced together (n correlations, not an n×n matrix) in two aggregations:
-pairwise means first, then sums of centered products, the numerically stable form.
+All features are reduced together (n correlations, not an n×n matrix) in one aggregation. Its
+sums are kept around running means, so large values such as ids stay accurate.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.functions.stats import pearson
+from riskframe.functions.text import quoted
 from riskframe.operators.prepare import PREPARED_ORDER_SHEET_SQL
 
 LABEL_COLUMNS = ("fraud_flag", "is_fraudulent_chargeback")
@@ -27,39 +29,14 @@ def label_correlations(
     """One row per numeric feature: Pearson correlation with the label over rows where the
     feature is non-null (null when constant or fewer than two rows), and that row count.
     With ``keep_position`` a ``position`` column keeps the feature's schema order."""
-    feats = numeric_features(prepared, label, exclude)
-    y = F.col(label).cast("double")
-    # Pass 1: per feature, the means of the feature and of the label over the rows where
-    # the feature is present. One row, broadcast to pass 2.
-    means = prepared.agg(
-        *[F.avg(F.col(f).cast("double")).alias(f"mx_{f}") for f in feats],
-        *[F.avg(F.when(F.col(f).isNotNull(), y)).alias(f"my_{f}") for f in feats],
-    )
-    centered = prepared.crossJoin(F.broadcast(means))
-    # Pass 2: sums of centered products, which stay accurate for large-valued fields such
-    # as ids; min = max detects a constant side exactly.
-    aggs = []
-    for f in feats:
-        x = F.col(f).cast("double")
-        dx = x - F.col(f"mx_{f}")
-        dy = F.when(x.isNotNull(), y - F.col(f"my_{f}"))
-        sxx, syy, sxy = F.sum(dx * dx), F.sum(dy * dy), F.sum(dx * dy)
-        varies = (F.min(x) < F.max(x)) & (F.min(F.when(x.isNotNull(), y)) < F.max(F.when(x.isNotNull(), y)))
-        aggs.append(F.when(varies & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias(f"c_{f}"))
-        aggs.append(F.count(f).alias(f"n_{f}"))
-    wide = centered.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f).alias("feature"),
-                F.col(f"c_{f}").alias("correlation"),
-                F.col(f"n_{f}").alias("pairs"),
-                F.lit(i).alias("position"),
-            )
-            for i, f in enumerate(feats)
-        ]
-    )
-    out = wide.select(F.inline(rows))
+    found = F.array(*[
+        F.struct(
+            F.lit(f).alias("feature"), pearson(label, quoted(f)).alias("correlation"),
+            F.count(quoted(f)).alias("pairs"), F.lit(i).alias("position"),
+        )
+        for i, f in enumerate(numeric_features(prepared, label, exclude))
+    ])
+    out = prepared.agg(found.alias("found")).select(F.inline("found"))
     return out if keep_position else out.drop("position")
 
 

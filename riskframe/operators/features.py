@@ -36,27 +36,28 @@ def _order_key() -> list[Column]:
     return [F.col("created_at"), F.col("delivery_id")]
 
 
-def _sequence(df: DataFrame, key: str, out: str, next_use: bool = False) -> DataFrame:
-    """Position of each order among the consumer's orders on the same ``key`` (null when
-    the key is null), optionally with the time of the next such order."""
-    done = keyed_running_sums(df, ["consumer_id", key], _order_key(), {out: F.lit(1)}, "created_at",
-                              next_of="created_at" if next_use else None)
-    known = F.col(key).isNotNull()
-    done = done.withColumn(out, F.when(known, F.col(out)).cast("bigint"))
-    if next_use:
-        done = done.withColumn("_next_address_use", F.when(known, F.col("_next_created_at"))).drop("_next_created_at")
-    return done
-
-
 def address_sequence(timed: DataFrame) -> DataFrame:
     """Adds cx_address_order_num (position among the consumer's orders to that address)
     and the time of the consumer's next order to the same address."""
-    return _sequence(timed, "address_id", "cx_address_order_num", next_use=True)
-
-
-def entity_sequence(timed: DataFrame, key: str, out: str) -> DataFrame:
-    """delivery_id with the order's position among the consumer's orders on ``key``."""
-    return _sequence(timed.select("delivery_id", "consumer_id", "created_at", key), key, out).select("delivery_id", out)
+    numbered = {"cx_address_order_num": F.lit(1)}
+    done = keyed_running_sums(timed, ["consumer_id", "address_id"], _order_key(), numbered, "created_at", next_of="created_at")
+    known = F.col("address_id").isNotNull()
+    return done.withColumns({
+        "cx_address_order_num": F.when(known, F.col("cx_address_order_num")).cast("bigint"),
+        "_next_address_use": F.when(known, F.col("_next_created_at")),
+    }).drop("_next_created_at")
+
+
+def order_numbers(timed: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """delivery_id and, for each of ``keys``, the order's position among the consumer's orders
+    with the same value (null for a null one). All are counted in one pass, in which an order
+    has a row for each key."""
+    uses = F.array(*[F.struct(F.lit(name).alias("number"), value.cast("bigint").alias("value")) for name, value in keys.items()])
+    uses = timed.select("delivery_id", "consumer_id", "created_at", F.inline(uses)).where(F.col("value").isNotNull())
+    placed = keyed_running_sums(uses, ["consumer_id", "number", "value"], _order_key(), {"place": F.lit(1)}, "created_at")
+    return placed.groupBy("delivery_id").agg(
+        *[F.max(F.when(F.col("number") == name, F.col("place"))).cast("bigint").alias(name) for name in keys]
+    )
 
 
 def device_history_table(timed: DataFrame) -> DataFrame:
@@ -207,11 +208,10 @@ def history_features(labeled: DataFrame, failures: DataFrame) -> DataFrame:
     consumer = with_consumer_timeline(by_address, failures).drop(
         "consumer_id", "created_at", "address_id", "received_chargeback", "_next_address_use"
     )
-    device_seq = entity_sequence(base, "device_id", "cx_device_order_num")
-    card_seq = entity_sequence(base, "card_id", "cx_card_order_num")
+    numbers = order_numbers(base, {"cx_device_order_num": F.col("device_id"), "cx_card_order_num": F.col("card_id")})
     device = device_history_table(base)
     keep = [c for c in HISTORY_COLUMNS if c in labeled.columns]
-    return _attach(labeled, keep, consumer, device_seq, card_seq, device).select(*HISTORY_COLUMNS)
+    return _attach(labeled, keep, consumer, numbers, device).select(*HISTORY_COLUMNS)
 
 
 def consumer_age(current: DataFrame) -> DataFrame:
@@ -224,15 +224,11 @@ def order_sequences(current: DataFrame) -> DataFrame:
     """The order's position among the consumer's orders overall and on its device,
     address and card."""
     base = _timed_base(current, ["delivery_id", "consumer_id", "created_at", "device_id", "address_id", "card_id"])
-    overall = with_consumer_timeline(base.select("delivery_id", "consumer_id", "created_at")).select(
-        "delivery_id", "cx_order_num")
-    tables = [
-        overall,
-        entity_sequence(base, "device_id", "cx_device_order_num"),
-        entity_sequence(base, "address_id", "cx_address_order_num"),
-        entity_sequence(base, "card_id", "cx_card_order_num"),
-    ]
-    return _attach(current, ["delivery_id"], *tables)
+    numbers = order_numbers(base, {
+        "cx_order_num": F.lit(0), "cx_device_order_num": F.col("device_id"),
+        "cx_address_order_num": F.col("address_id"), "cx_card_order_num": F.col("card_id"),
+    })
+    return _attach(current, ["delivery_id"], numbers)
 
 
 def _address_timeline(current: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.calendar import calendar_parts
-from riskframe.functions.text import parse_flag, parse_number, parse_timestamp, trim_text
+from riskframe.functions.text import field_names, parse_flag, parse_number, parse_timestamp, quoted, trim_text
 
 # The fifteen history count and ratio fields of the export, in export order.
 HISTORY_FIELDS = [
@@ -124,6 +124,11 @@ def _timestamp(df: DataFrame) -> Column:
 _TRIMMED = "__trimmed_"
 
 
+# What preparation derives. An export's own columns of these names get a prefix.
+DERIVED_FIELDS = ["gov_dollars", "fraud_flag", "date", "hour", "dow", "dow_label"]
+EXPORT_PREFIX = "export_"
+
+
 # Fields that orders are grouped by, and the column metadata that marks one the export lacks.
 SEGMENT_FIELDS = ["platform", "cx_unique_addresses", "fail_charges_1d"]
 ABSENT = "absent"
@@ -144,8 +149,11 @@ def prepare_orders(raw: DataFrame) -> DataFrame:
     export lacks are null and marked as absent, so their segment tables stay empty.
     Adds gov_dollars (null gov counted as 0), fraud_flag (the fraud-chargeback flag) and
     the calendar parts date, hour, dow and dow_label, null when the time is unparseable.
+    Extra columns follow unchanged; one named like a column added here becomes
+    ``export_<name>``.
     """
-    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    names = field_names(raw.columns)
+    raw = raw.toDF(*field_names(EXPORT_PREFIX + n if n in DERIVED_FIELDS else n for n in names))
     require_created_at(raw)
     raw = _pretrim(raw)
     typed: dict[str, Column] = {n: _id(raw, n) for n in ID_FIELDS}
@@ -161,7 +169,7 @@ def prepare_orders(raw: DataFrame) -> DataFrame:
     typed["fraud_flag"] = typed["is_fraudulent_chargeback"]
     for n in ("platform", "analyst_note"):
         typed[n] = F.col(n).cast("string") if n in raw.columns else F.lit(None).cast("string")
-    extras = [c for c in raw.columns if c not in typed and not c.startswith(_TRIMMED)]
+    extras = [quoted(c) for c in raw.columns if c not in typed and not c.startswith(_TRIMMED)]
     absent = {ABSENT: True}
     staged = raw.select(
         *[typed[n].alias(n) if n in raw.columns or n not in SEGMENT_FIELDS else typed[n].alias(n, metadata=absent) for n in typed],

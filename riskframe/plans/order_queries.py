@@ -103,7 +103,9 @@ def consumer_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_features_build(spark: SparkSession, folder: str) -> DataFrame:
-    return features.history_features(labeled_orders(spark, folder), read_table(spark, folder, "failed_charges"))
+    # Every feature pass reads the labelled orders, so they are stored first.
+    labeled = cut_lineage(labeled_orders(spark, folder))
+    return features.history_features(labeled, read_table(spark, folder, "failed_charges"))
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import binning, correlations, digest, export_checks, insights, metrics, prepare, rate_cube
 from riskframe.operators import rate_intervals as intervals
-from riskframe.session import cut_lineage
+from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import load_order_sheet
 
 
@@ -163,7 +163,10 @@ def report_tables(prepared: DataFrame) -> dict[str, DataFrame]:
 
 
 def insight_digest(spark: SparkSession, folder: str) -> DataFrame:
-    t = report_tables(prepared_sheet(spark, folder))
+    """Prepares the export once, as a stored table that all sections read."""
+    path = scratch_path(spark, "prepared-export")
+    prepared_sheet(spark, folder).drop("analyst_note").write.parquet(path)
+    t = report_tables(spark.read.parquet(path))
     return digest.insight_digest(
         t["rate_trend"],
         t["cost_trend"],

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from riskframe.functions.text import field_names
+
 
 def csv_files(spark: SparkSession, files: list[str], multi_line: bool = True) -> list[tuple[str, DataFrame]]:
     """CSV files with header rows as text tables, one for each layout, with its first file.
@@ -22,7 +24,7 @@ def csv_files(spark: SparkSession, files: list[str], multi_line: bool = True) ->
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for file in files:
         header = spark.read.options(header="true", escape='"').csv(file).columns
-        layouts[tuple(c.strip().lower() for c in header)].append(file)
+        layouts[tuple(field_names(header))].append(file)
     parts = []
     for names, own in layouts.items():
         schema = StructType()
@@ -50,4 +52,4 @@ def load_order_sheet(spark: SparkSession, path: str, fmt: str = "parquet", multi
         df = spark.read.option("primitivesAsString", "true").json(path)
     else:
         raise ValueError(f"unsupported export format: {fmt!r} (use parquet, csv or json)")
-    return df.toDF(*[c.strip().lower() for c in df.columns])
+    return df.toDF(*field_names(df.columns))
