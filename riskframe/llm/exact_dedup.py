@@ -2,8 +2,9 @@
 
 The index is a table bucketed and sorted by SHA-256 digest, so new digests find the known
 ones by a sort-merge anti-join that shuffles only the new side. Digests that are not yet
-there are appended; a load that is run again after a stop adds nothing twice. The whole
-path consists of DataFrame operations.
+there are appended, with the name of their load. A load that is run again after a stop thus
+tells its own texts from earlier ones: it adds nothing twice and keeps the same documents as
+an uninterrupted one. The whole path consists of DataFrame operations.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def text_digests(docs: DataFrame, *more) -> DataFrame:
 
 
 class DigestIndex:
-    """A bucketed table (text_sha256, keep_id, keep_row) of every text seen so far."""
+    """A bucketed table (text_sha256, keep_id, load) of every text seen so far."""
 
     def __init__(self, spark: SparkSession, table: str, path: str, buckets: int | None = None):
         """`path` holds the files, on storage all executors share. A table of that name is
@@ -42,12 +43,10 @@ class DigestIndex:
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, digests: DataFrame) -> None:
-        """Appends texts that the index lacks, each with its smallest doc_id (null ids last)
-        and, of rows that repeat the id, the smallest row_no."""
-        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))
-        batch = digests.groupBy("text_sha256").agg(first.alias("first"))
-        batch = batch.select("text_sha256", F.col("first.doc_id").alias("keep_id"), F.col("first.row_no").alias("keep_row"))
+    def add(self, digests: DataFrame, load: str) -> None:
+        """Appends texts that the index lacks, each with its smallest doc_id (null only if it
+        has no other)."""
+        batch = digests.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id")).withColumn("load", F.lit(load))
         if self.spark.catalog.tableExists(self.table):
             known = self.rows().select("text_sha256").hint("merge")
             batch = batch.join(known, "text_sha256", "left_anti")
@@ -56,27 +55,39 @@ class DigestIndex:
             .option("path", self.path).mode("append").saveAsTable(self.table)
         )
 
+    def forget(self) -> None:
+        """Takes the table out of the session's catalog; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
-def classify(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+
+def classify(docs: DataFrame, index: DigestIndex | None = None, load: str | None = None) -> DataFrame:
     """Loads documents into an index (a new one by default) and returns for every row:
     doc_id, text_sha256, row_key, keep_id, group_size and kept.
 
     With a new index, the smallest doc_id of equal texts stays, since slices load in order
-    of id. With an existing index, texts that it knew keep the id it has, and all their new
-    rows are dropped. An empty table returns no rows."""
+    of id. With an existing index, texts that earlier loads knew keep the id they have, and
+    all their new rows are dropped. `load` names the load: running one again under its name,
+    with the same documents, gives the same result. Without a name, every run is a new load.
+    An empty table returns no rows."""
     spark = docs.sparkSession
-    if index is None:
-        index = DigestIndex(spark, f"digest_index_{uuid.uuid4().hex[:12]}", scratch_path(spark, "digest-index"))
+    load = load or uuid.uuid4().hex
+    own = index or DigestIndex(spark, f"digest_index_{uuid.uuid4().hex[:12]}", scratch_path(spark, "digest-index"))
     digests = text_digests(docs, row_key(docs).alias("row_key"), F.expr("uuid()").alias("row_no"))
     digests = stored(digests, "digests")
     edges = digests.select(F.percentile_approx("doc_id", [i / LOAD_SLICES for i in range(1, LOAD_SLICES)])).first()[0] or []
     slice_no = sum([F.coalesce((F.col("doc_id") > e).cast("int"), F.lit(1)) for e in edges], F.lit(0))
     for i in range(len(edges) + 1):
-        index.add(digests.where(slice_no == i))
-    sizes = digests.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"))
-    groups = stored(sizes.join(index.rows().hint("merge"), "text_sha256"), "digest-groups")
+        own.add(digests.where(slice_no == i), load)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))
+    sizes = digests.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"), first.alias("first"))
+    keep_row = F.when(F.col("load") == load, F.col("first.row_no"))
+    groups = sizes.join(own.rows().hint("merge"), "text_sha256").select("text_sha256", "group_size", "keep_id", keep_row.alias("keep_row"))
+    groups = stored(groups, "digest-groups")
+    if index is None:
+        own.forget()
+    kept = F.coalesce(F.col("row_no") == F.col("keep_row"), F.lit(False))
     return skewed_lookup(digests, groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", (F.col("row_no") == F.col("keep_row")).alias("kept"), "text_sha256", "row_key"
+        "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "row_key"
     )
 
 
@@ -87,6 +98,7 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
     return classify(docs).drop("row_key")
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents whose text is the first of its kind, with all their columns."""
-    return one_row_each(docs, classify(docs).where("kept"))
+def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None, load: str | None = None) -> DataFrame:
+    """The documents whose text is the first of its kind, with all their columns. `index` and
+    `load` are those of `classify`."""
+    return one_row_each(docs, classify(docs, index, load).where("kept"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from riskframe.llm.rows import extended
+from riskframe.llm.rows import extended, whole_rows
 from riskframe.session import ship_package
 
 ORDERS = (1, 2, 3)
@@ -264,8 +264,5 @@ def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     model = fit(texts, labels)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    copy = docs.select(*[docs[f"`{c}`"] for c in docs.columns], docs["text"].alias("_text"))
-    judged = _predict(copy.withColumnRenamed("text", "_kept").withColumnRenamed("_text", "text"), model, vocabulary(texts, labels))
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(
-        *[F.col("_kept").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    )
+    rows = whole_rows(docs).select("row", "row.text")
+    return _predict(rows, model, vocabulary(texts, labels)).where(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from riskframe.llm.rows import row_key, stored
+from riskframe.llm.rows import row_key, stored, whole_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Knots (progress, weight) for the first, second and third source, then repeating. They
@@ -145,6 +145,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     mix = mix_sources(docs, **options)
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     mix = mix.where("taken > 0").groupBy("row_key").agg(F.max(F.slice("positions", F.lit(1), copies)).alias("passes"))
-    keyed = docs.withColumn("row_key", row_key(docs)).join(mix, "row_key")
-    rows = keyed.select(*[keyed[f"`{c}`"] for c in docs.columns], F.explode("passes").alias("_position"))
-    return rows.orderBy("_position").drop("_position")
+    rows = whole_rows(docs).join(mix, "row_key").select("row", "row_key", F.explode("passes").alias("position"))
+    return rows.orderBy("position", "row_key").select("row.*")

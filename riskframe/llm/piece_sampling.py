@@ -32,6 +32,8 @@ SPACE = 0x2581
 LITERAL_MARK = 0x110000
 #: Characters segmented at once; longer texts are cut between words.
 CHARS_AT_ONCE = 1 << 18
+#: Longer words are segmented in parts of that length, side by side; no piece crosses a cut.
+LONGEST_WORD = 2048
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,6 +154,10 @@ class PieceLattice:
         is_start[bounds] = True
         starts = np.flatnonzero(is_start)
         lengths = np.diff(np.append(starts, len(codes)))
+        if (long := lengths > LONGEST_WORD).any():
+            cuts = [np.arange(a, a + n, LONGEST_WORD) for a, n in zip(starts[long], lengths[long])]
+            starts = np.union1d(starts, np.concatenate(cuts))
+            lengths = np.diff(np.append(starts, len(codes)))
         digests = self._digests(marks)
         own = (digests[starts + lengths] - digests[starts]) * self.inverse[starts] + lengths.astype(np.uint64)
         _, example, which = np.unique(own, return_index=True, return_inverse=True)
@@ -242,33 +248,35 @@ def lattice(model: str, temperature: float) -> PieceLattice:
     return PieceLattice(model, temperature)
 
 
-def encode_sampled(docs: DataFrame, model: str | None = None, temperature: float = 1.0, seed: int = 0) -> DataFrame:
-    """Per document: doc_id, pieces (the ids of a sampled segmentation), n_pieces, and
-    lossless (whether the pieces decode to exactly the text).
+def encode_sampled(
+    docs: DataFrame, model: str | None = None, temperature: float = 1.0, seed: int = 0, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per document: doc_id, the `keep` columns, pieces (the ids of a sampled segmentation),
+    n_pieces, and lossless (whether the pieces decode to exactly the text).
 
     `model` is a SentencePiece file that every machine has at that path; by default
-    piece_bpe_32k.model in the folder TOKENIZER_DIR. The row's key is its doc_id. A null
+    piece_bpe_32k.model in the folder TOKENIZER_DIR. The row's key is its doc_id and `keep` columns. A null
     text has null pieces, an empty one none; both count as lossless. Repeated rows get equal
     pieces. An empty table returns no rows."""
     ship_package(docs.sparkSession)
     path = model or default_model()
-    rows = docs.select("doc_id", F.xxhash64(F.lit(seed), "doc_id").alias("key"), "text")
+    rows = docs.select("doc_id", *keep, F.xxhash64(F.lit(seed), "doc_id", *keep).alias("sampling_key"), "text")
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = lattice(path, temperature)
         for whole in batches:
             for start in range(0, whole.num_rows, 128):
                 batch = whole.slice(start, 128)
-                texts = batch.column(2).to_pylist()
-                found = pieces.sample([t or "" for t in texts], batch.column(1).to_pylist())
+                texts = batch.column(-1).to_pylist()
+                found = pieces.sample([t or "" for t in texts], batch.column(-2).to_pylist())
                 ids = [None if t is None else x for t, x in zip(texts, found)]
                 lossless = [not t or pieces.decode(x.tolist()) == t for t, x in zip(texts, found)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array([len(x) for x in found], pa.int64()), pa.array(lossless)],
-                    names=["doc_id", "pieces", "n_pieces", "lossless"],
+                    [*batch.columns[:-2], pa.array(ids, pa.list_(pa.int32())), pa.array([len(x) for x in found], pa.int64()), pa.array(lossless)],
+                    names=["doc_id", *keep, "pieces", "n_pieces", "lossless"],
                 )
 
-    schema = extended(rows.select("doc_id"), "pieces array<int>, n_pieces long, lossless boolean")
+    schema = extended(rows.select("doc_id", *keep), "pieces array<int>, n_pieces long, lossless boolean")
     return rows.mapInArrow(per_batch, schema)
 
 

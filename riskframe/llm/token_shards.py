@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import BinaryIO
@@ -31,6 +32,9 @@ from riskframe.session import scratch_path, ship_package
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the rank file's tokenizer splits texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that long is cut out and encoded by itself: the tokenizer cannot take in runs of
+#: any length. Decoding stays exact.
+LONG_SPACE = re.compile(r"(\s{4096})")
 SEQUENCE_TOKENS = 4096
 #: Ends every document and fills up its last sequence; the first id after the ranks.
 END_TOKEN = 50256
@@ -51,9 +55,16 @@ def default_ranks() -> str:
 def tokenizer(ranks: str) -> tiktoken.Encoding:
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    if max(merges.values()) >= END_TOKEN:
+        raise ValueError(f"the rank file uses {END_TOKEN}, which marks the end of documents")
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text; together they decode to exactly that text."""
+    return [token for part in LONG_SPACE.split(text) if part for token in encoding.encode_ordinary(part)]
+
+
 def _spread(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -115,7 +126,7 @@ def token_sequences(docs: DataFrame, ranks: str | None = None) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(start, DOCS_AT_ONCE)
-                ids = [np.array([*encoding.encode_ordinary(t.as_py() or ""), END_TOKEN], np.uint16) for t in batch.column(1)]
+                ids = [np.array([*encode(encoding, t.as_py() or ""), END_TOKEN], np.uint16) for t in batch.column(1)]
                 yield _packed(ids, batch.column(0))
 
     rows = docs.select("doc_id", "text")
