@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm import exact_dedup, language_id, mixing, piece_sampling, simhash
-from riskframe.llm.rows import stored
+from riskframe.llm.rows import in_file_order, stored
 from riskframe.sources import read_table
 
 
@@ -34,8 +34,10 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def training_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Segments every text into sampled pieces."""
-    return piece_sampling.encode_sampled(docs)
+    """Segments every text into sampled pieces. Stored tables have no order of their own, so
+    `place` tells each row's place in the training order; a document taken twice is sampled
+    independently at each."""
+    return piece_sampling.encode_sampled(in_file_order(docs), keep=("place",))
 
 
 STAGES = [
