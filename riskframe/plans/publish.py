@@ -4,14 +4,13 @@ upsert. Tables are written as committed versions (see ``riskframe.sources.versio
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import blocklist, order_log
 from riskframe.plans import order_queries
 from riskframe.session import scratch_path
-from riskframe.sources.versioned import committed_version, publish_table, read_version, write_version
+from riskframe.sources.versioned import committed_version, publish_parts, publish_table, read_parts, read_version, write_version
 
 
 def write_enriched_table(spark: SparkSession, folder: str, out_path: str) -> None:
@@ -59,24 +58,33 @@ def _week_fingerprints(df: DataFrame) -> DataFrame:
 
 
 def publish_score_feedback(spark: SparkSession, folder: str, out_root: str) -> list[str]:
-    """Writes one folder per week_start of scored orders with their final outcomes,
-    rewriting a week's folder whole only when its rows changed; returns the weeks written.
-    """
-    feedback = order_queries.score_outcome_feedback(spark, folder).persist()
-    new_fp = _week_fingerprints(feedback)
-    try:
-        old = spark.read.parquet(out_root)
-        changed = new_fp.join(_week_fingerprints(old), ["week_start", "fp", "n"], "left_anti")
-    except AnalysisException:
-        changed = new_fp
-    weeks = [r.week_start for r in changed.select("week_start").collect()]
+    """Publishes scored orders with their final outcomes, one folder per week_start, and returns
+    the weeks written: those whose rows changed, each whole. A week that has no rows any more
+    is left out of the table. Read it with ``read_score_feedback``."""
+    return publish_feedback(order_queries.score_outcome_feedback(spark, folder), out_root)
+
+
+def publish_feedback(feedback: DataFrame, out_root: str) -> list[str]:
+    """Publishes feedback rows as ``publish_score_feedback`` does."""
+    feedback = feedback.persist()
+    new = _week_fingerprints(feedback)
+    stored = read_score_feedback(feedback.sparkSession, out_root)
+    if stored is not None:
+        old = _week_fingerprints(stored).toDF("week_start", "old_fp", "old_n")
+        same = F.col("fp").eqNullSafe(F.col("old_fp")) & F.col("n").eqNullSafe(F.col("old_n"))
+        new = new.join(old, "week_start", "full").where(~same)
+    weeks = sorted(r.week_start for r in new.select("week_start").collect())
     if weeks:
-        feedback.where(F.col("week_start").isin(weeks)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(out_root)
+        publish_parts(feedback, out_root, "week_start", weeks)
     feedback.unpersist()
     return [str(w) for w in weeks]
 
 
+def read_score_feedback(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The published feedback of all weeks, or None before there is any."""
+    return read_parts(spark, out_root, "week_start")
+
+
 def _fingerprint(df: DataFrame) -> DataFrame:
     cols = [F.col(c) for c in order_log.LOG_COLUMNS]
     return df.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.xxhash64(F.lit("riskframe"), *cols))

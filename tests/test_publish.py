@@ -47,3 +47,18 @@ def test_weekly_feedback_rewrites_only_changed_weeks(spark, sf0001):
     assert first
     assert publish.publish_score_feedback(spark, sf0001, out) == []
     assert spark.read.parquet(out).count() == publish.order_queries.score_outcome_feedback(spark, sf0001).count()
+
+
+def test_feedback_follows_changed_and_emptied_weeks(spark, sf0001, tmp_path):
+    out = str(tmp_path / "feedback")
+    rows = publish.order_queries.score_outcome_feedback(spark, sf0001).cache()
+    weeks = sorted({str(r.week_start) for r in rows.select("week_start").collect()})
+    assert publish.publish_feedback(rows, out) == weeks
+    later = rows.where(f"week_start <> '{weeks[0]}' AND NOT (week_start = '{weeks[2]}' AND outcome = 'none')")
+    assert publish.publish_feedback(later, out) == [weeks[0], weeks[2]]
+    assert_rows(publish.read_score_feedback(spark, out).select(*rows.columns), later.collect())
+    assert publish.publish_feedback(later, out) == []
+    assert publish.publish_feedback(rows.limit(0), out) == weeks[1:]
+    assert publish.read_score_feedback(spark, out) is None
+    assert publish.publish_feedback(rows, out) == weeks
+    assert_rows(publish.read_score_feedback(spark, out).select(*rows.columns), rows.collect())
