@@ -23,3 +23,9 @@ def week_start(d: Column | str) -> Column:
     """The Monday on or before a date."""
     d = F.col(d) if isinstance(d, str) else d
     return F.date_sub(d, F.weekday(d))
+
+
+def microseconds(c: Column | str) -> Column:
+    """Microseconds since 1970 of a time without time zone, whatever the session's zone."""
+    since = (F.col(c) if isinstance(c, str) else c) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")

@@ -59,6 +59,13 @@ def latest_orders(log: DataFrame) -> DataFrame:
     return merged.select("delivery_id", *[F.col(f"row.{c}").alias(c) for c in columns[1:]])
 
 
+def latest_orders_with_agent(log: DataFrame) -> DataFrame:
+    """The latest version of each delivery with its ``user_agent``. The version's ordering holds
+    every column, so the long agent text is shuffled once and not as key and value."""
+    merged = log.groupBy("delivery_id").agg(F.max(F.struct("ingested_at", *TIE_BREAK)).alias("row"))
+    return merged.select("delivery_id", *[F.col(f"row.{c}").alias(c) for c in LOG_COLUMNS[1:]])
+
+
 def order_log_version_report(log: DataFrame) -> DataFrame:
     """Deliveries the log carries more than once: rows, distinct rows, exact repeats, first
     and last ingestion time, and distinct non-null order values."""

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import disputes as disputes_ops
-from riskframe.operators import backtest, change_points, clusters, device_links, distinct_summaries, evidence, features
+from riskframe.operators import backtest, change_points, client_signatures, clusters, device_caps, device_links
+from riskframe.operators import distinct_summaries, evidence, features
 from riskframe.operators import forecast, fraud_patterns, model, monitoring, order_log, profiles, propagation, rule_sets
-from riskframe.operators import rules, score_curve
+from riskframe.operators import review_waits, rules, score_curve
 from riskframe.session import cut_lineage, scratch_path
 from riskframe.sources import read_table
 from riskframe.streaming import bursts as bursts_stream
@@ -346,3 +347,19 @@ def relink_devices(spark: SparkSession, folder: str, out_root: str) -> DataFrame
 
 def device_relinking(spark: SparkSession, folder: str) -> DataFrame:
     return relink_devices(spark, folder, scratch_path(spark, "device-links"))
+
+
+def client_signature_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rate per kind of client software."""
+    orders = order_log.latest_orders_with_agent(read_table(spark, folder, "order_log"))
+    return client_signatures.client_signature_risk(disputes_ops.with_chargeback_labels(orders, states(spark, folder)))
+
+
+def review_queue_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """How long flagged orders wait for review at each hour of the day, by load of the reviewers."""
+    return review_waits.review_queue_wait(_flags_with(spark, folder, ["created_at"]))
+
+
+def device_cap_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """What caps on a device's orders per day would have stopped."""
+    return device_caps.device_cap_simulation(labeled_orders(spark, folder))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import blocklist, order_log
+from riskframe.operators import blocklist, order_log, training_set
 from riskframe.plans import order_queries
 from riskframe.session import scratch_path
 from riskframe.sources.versioned import committed_version, publish_parts, publish_table, read_parts, read_version, write_version
@@ -51,6 +51,18 @@ def entity_blocklist(spark: SparkSession, folder: str) -> DataFrame:
     return publish_blocklist(spark, folder, scratch_path(spark, "blocklist"))
 
 
+def publish_training_set(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Commits the fraud model's training rows, which know only the chargebacks known at order
+    time, as the next version of the table at ``root`` and returns them."""
+    enriched = order_queries.enriched(spark, folder)
+    return publish_table(training_set.point_in_time_training_set(enriched, order_queries.states(spark, folder)), root)
+
+
+def point_in_time_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the training rows to a fresh scratch table and returns them."""
+    return publish_training_set(spark, folder, scratch_path(spark, "training-set"))
+
+
 def _week_fingerprints(df: DataFrame) -> DataFrame:
     """Order-independent fingerprint and row count per week."""
     h = F.xxhash64(*[F.col(c) for c in df.columns if c != "week_start"])
