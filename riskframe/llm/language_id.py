@@ -34,6 +34,7 @@ ORDERS = (1, 2, 3)
 BLOCK = 1000
 #: The fit sees one passage of up to BLOCK characters from this many texts of a language.
 SAMPLE_PER_LANGUAGE = 300
+TASK_GROUPS = 64
 LANDMARKS_PER_LANGUAGE = 40
 RIDGE = 0.1
 UNKNOWN = "und"
@@ -202,8 +203,12 @@ def labelled_sample(docs: DataFrame, teach: Column, per_language: int = SAMPLE_P
     order = F.xxhash64("text", "lang")
     start = F.pmod(order, F.greatest(F.length("text") - BLOCK, F.lit(0)) + 1) + 1
     passages = rows.select("lang", order.alias("pick"), F.substring("text", start.cast("int"), F.lit(BLOCK)).alias("passage"))
-    rank = F.row_number().over(W.partitionBy("lang").orderBy("pick", "passage"))
-    sample = passages.withColumn("rank", rank).where(F.col("rank") <= per_language).orderBy("lang", "rank").collect()
+    # Input tasks are put in groups, which choose first, so no task gathers a language from all of them.
+    passages = passages.withColumn("group", F.spark_partition_id() % TASK_GROUPS)
+    for keys in (["lang", "group"], ["lang"]):
+        rank = F.row_number().over(W.partitionBy(*keys).orderBy("pick", "passage"))
+        passages = passages.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    sample = passages.orderBy("lang", "rank").collect()
     return [r["passage"] for r in sample], [r["lang"] for r in sample]
 
 
