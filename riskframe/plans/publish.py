@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskframe.operators import blocklist, order_log, training_set
 from riskframe.plans import order_queries
 from riskframe.session import scratch_path
-from riskframe.sources.versioned import committed_version, publish_parts, publish_table, read_parts, read_version, write_version
+from riskframe.sources.changes import current_rows, rows_of_keys, store_changes
+from riskframe.sources.versioned import next_version, publish_parts, publish_table, read_parts
 
 
 def write_enriched_table(spark: SparkSession, folder: str, out_path: str) -> None:
@@ -106,20 +107,20 @@ def merge_current_orders(spark: SparkSession, new_rows: DataFrame, root: str) ->
     """Upserts order-log rows into the current-orders table at ``root``: per delivery the
     newest ingested_at wins (ties as in ``current_orders``) and ``versions`` counts the
     distinct rows ever merged. Row fingerprints are kept beside the table, so rows merged
-    twice never count twice. A merge is complete once its orders are committed, and the
-    next one reads the fingerprints of that version, so a stopped merge is simply rerun."""
-    last = committed_version(spark, f"{root}/current")
-    version = 0 if last is None else last + 1
-    prev = read_version(spark, f"{root}/current")
-    seen = None if last is None else read_version(spark, f"{root}/seen", last)
-    rows = _fingerprint(new_rows.select(*order_log.LOG_COLUMNS)).dropDuplicates(["delivery_id", "_h1", "_h2"])
+    twice never count twice. Only deliveries with new rows are written. A merge is complete
+    once its orders are committed, and the next one reads the fingerprints below that version,
+    so a stopped merge is simply rerun."""
+    version = next_version(spark, f"{root}/current")
+    row_keys = ["delivery_id", "_h1", "_h2"]
+    rows = _fingerprint(new_rows.select(*order_log.LOG_COLUMNS)).dropDuplicates(row_keys)
+    seen = rows_of_keys(rows, f"{root}/seen", row_keys, below=version)
     if seen is not None:
-        rows = rows.join(seen, ["delivery_id", "_h1", "_h2"], "left_anti")
+        rows = rows.join(seen, row_keys, "left_anti")
     rows = rows.persist()
-    touched = rows.select("delivery_id").distinct()
     candidates = rows.drop("_h1", "_h2").withColumn("versions", F.lit(0))
+    prev = rows_of_keys(rows, f"{root}/current", ["delivery_id"], below=version)
     if prev is not None:
-        candidates = candidates.unionByName(prev.join(touched, "delivery_id", "left_semi"))
+        candidates = candidates.unionByName(prev)
     order_key = F.struct("ingested_at", *order_log.TIE_BREAK)
     payload = F.struct(*order_log.LOG_COLUMNS[1:])
     added = rows.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("added"))
@@ -128,11 +129,7 @@ def merge_current_orders(spark: SparkSession, new_rows: DataFrame, root: str) ->
         "delivery_id", *[F.col(f"row.{c}").alias(c) for c in order_log.LOG_COLUMNS[1:]],
         (F.col("old") + F.col("added")).cast("int").alias("versions"),
     )
-    current = updated if prev is None else prev.join(touched, "delivery_id", "left_anti").unionByName(updated)
-    new_seen = rows.select("delivery_id", "_h1", "_h2")
-    if seen is not None:
-        new_seen = seen.unionByName(new_seen)
-    write_version(new_seen, f"{root}/seen", version)
-    write_version(current, f"{root}/current", version)
+    store_changes(rows.select(*row_keys), f"{root}/seen", row_keys, version)
+    store_changes(updated, f"{root}/current", ["delivery_id"], version)
     rows.unpersist()
-    return read_version(spark, f"{root}/current")
+    return current_rows(spark, f"{root}/current", ["delivery_id"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.bursts import card_testing_bursts
-from riskframe.sources.versioned import read_version
+from riskframe.sources.changes import current_rows
 from riskframe.streaming.common import file_stream, run_to_end, upsert_batch
 from riskframe.streaming.failed_charges import FAILED_CHARGES_SCHEMA
 
@@ -44,7 +44,7 @@ def run_card_bursts_stream(
 
 def card_bursts(spark: SparkSession, work_root: str) -> DataFrame:
     """The stored bursts; none before the first batch."""
-    stored = read_version(spark, f"{work_root}/bursts")
+    stored = current_rows(spark, f"{work_root}/bursts", ["card_id"])
     if stored is not None:
         return stored
     return card_testing_bursts(spark.createDataFrame([], FAILED_CHARGES_SCHEMA))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.sources.changes import store_changes
 from riskframe.sources.versioned import committed_version, read_version, write_version
 
 
@@ -25,19 +26,12 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, root: str, keys: list[str], replaced: DataFrame | None = None) -> None:
-    """Replaces the rows of ``keys`` found in ``batch`` in the table at ``root``, writing
-    version ``batch_id`` from the last version committed before it (so a replay of the
-    same batch rewrites the same version). ``replaced`` may name more keys than ``batch``
-    has rows for; their old rows go."""
-    spark = batch.sparkSession
-    prev_v = committed_version(spark, root, below=batch_id)
+    """Replaces the rows of ``keys`` found in ``batch`` in the table at ``root``, storing only
+    these rows, as version ``batch_id`` (so a replay of the same batch rewrites the same
+    version). ``replaced`` may name more keys than ``batch`` has rows for; their old rows go.
+    Read the table with ``riskframe.sources.changes.current_rows``."""
     batch = batch.persist()
-    if prev_v is None:
-        merged = batch
-    else:
-        prev = read_version(spark, root, prev_v)
-        merged = prev.join((batch if replaced is None else replaced).select(*keys), keys, "left_anti").unionByName(batch)
-    write_version(merged, root, batch_id)
+    store_changes(batch, root, keys, batch_id, replaced)
     batch.unpersist()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.decline_alerts import DECLINE_COLUMNS, card_declines, decline_alerts, orders_after_declines
-from riskframe.sources.versioned import read_version
+from riskframe.sources.changes import current_rows
 from riskframe.streaming.common import file_stream, run_to_end, upsert_batch
 from riskframe.streaming.failed_charges import FAILED_CHARGES_SCHEMA
 from riskframe.streaming.order_stream import ORDER_LOG_SCHEMA, VERSION_FIELDS
@@ -81,7 +81,7 @@ def run_decline_alerts(
 
 def current_alerts(spark: SparkSession, work_root: str) -> DataFrame:
     """The stored alerts; none before the first batch."""
-    stored = read_version(spark, f"{work_root}/alerts")
+    stored = current_rows(spark, f"{work_root}/alerts", ["delivery_id"])
     if stored is None:
         none = spark.createDataFrame([], ORDER_LOG_SCHEMA)
         stored = decline_alerts(none, card_declines(spark.createDataFrame([], FAILED_CHARGES_SCHEMA)))

@@ -1,8 +1,8 @@
 """Dispute states maintained from the stream of dispute status changes.
 
-Every micro-batch stores its distinct new status rows and recomputes the state of the
-disputes it touches from all their stored rows, upserting them into a versioned dispute
-state table keyed by dispute_id. A replayed batch rewrites exactly the versions it wrote.
+Every micro-batch looks up the stored status rows of the disputes it touches, recomputes
+their state from all of these and the new rows, and stores both. Other disputes are neither
+read whole nor written. A replayed batch rewrites exactly the versions it wrote.
 """
 
 from __future__ import annotations
@@ -10,27 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.disputes import DISPUTE_COLUMNS, dispute_states
-from riskframe.sources.versioned import committed_version, read_version, write_version
+from riskframe.sources.changes import current_rows, rows_of_keys, store_changes
 from riskframe.streaming.common import file_stream, run_to_end
 
 DISPUTES_SCHEMA = (
     "dispute_id bigint, delivery_id bigint, reason string, amount bigint, fee bigint, "
     "opened_at timestamp_ntz, updated_at timestamp_ntz, status string"
 )
+KEYS = ["dispute_id"]
 
 
 def _apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    spark = batch.sparkSession
-    prev_v = committed_version(spark, f"{root}/states", below=batch_id)
-    rows_prev = read_version(spark, f"{root}/rows", prev_v) if prev_v is not None else None
-    states_prev = read_version(spark, f"{root}/states", prev_v) if prev_v is not None else None
-    new_rows = batch.select(*DISPUTE_COLUMNS).dropDuplicates()
-    rows = new_rows if rows_prev is None else rows_prev.unionByName(new_rows).dropDuplicates()
-    touched = new_rows.select("dispute_id").distinct()
-    fresh = dispute_states(rows.join(touched, "dispute_id", "left_semi"))
-    states = fresh if states_prev is None else states_prev.join(touched, "dispute_id", "left_anti").unionByName(fresh)
-    write_version(rows, f"{root}/rows", batch_id)
-    write_version(states, f"{root}/states", batch_id)
+    rows = batch.select(*DISPUTE_COLUMNS)
+    stored = rows_of_keys(rows, f"{root}/rows", KEYS, below=batch_id)
+    if stored is not None:
+        rows = rows.unionByName(stored)
+    rows = rows.dropDuplicates().persist()
+    store_changes(rows, f"{root}/rows", KEYS, batch_id)
+    store_changes(dispute_states(rows), f"{root}/states", KEYS, batch_id)
+    rows.unpersist()
 
 
 def run_dispute_states(spark: SparkSession, source: str, work_root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,4 +42,4 @@ def run_dispute_states(spark: SparkSession, source: str, work_root: str, files_p
         .start()
     )
     run_to_end(q)
-    return read_version(spark, f"{work_root}/states")
+    return current_rows(spark, f"{work_root}/states", KEYS)

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import trim_text
-from riskframe.sources.versioned import read_version
+from riskframe.sources.changes import current_rows
 from riskframe.streaming.common import file_stream, run_to_end, upsert_batch
 
 FAILED_CHARGES_SCHEMA = (
     "attempt_id bigint, consumer_id bigint, card_id bigint, attempted_at timestamp_ntz, "
     "decline_code string, amount bigint"
 )
+KEYS = ["hour_start", "code"]
 
 
 def _normalized(stream: DataFrame) -> DataFrame:
@@ -48,14 +49,13 @@ def run_hourly_decline_counts(
         .groupBy("hour_start", "code")
         .agg(F.count(F.lit(1)).alias("cards"))
     )
-    keys = ["hour_start", "code"]
     queries = []
     for name, df in (("attempts", attempts), ("cards", cards)):
         root = f"{work_root}/{name}"
         q = (
             df.writeStream.outputMode("update")
             .option("checkpointLocation", f"{work_root}/_checkpoints/{name}")
-            .foreachBatch(lambda b, i, root=root: upsert_batch(b, i, root, keys))
+            .foreachBatch(lambda b, i, root=root: upsert_batch(b, i, root, KEYS))
             .trigger(availableNow=True)
             .start()
         )
@@ -67,13 +67,13 @@ def run_hourly_decline_counts(
 
 def hourly_decline_counts(spark: SparkSession, work_root: str) -> DataFrame:
     """The published hourly counts: hour_start, code, attempts, cards."""
-    attempts = read_version(spark, f"{work_root}/attempts")
-    cards = read_version(spark, f"{work_root}/cards")
+    attempts = current_rows(spark, f"{work_root}/attempts", KEYS)
+    cards = current_rows(spark, f"{work_root}/cards", KEYS)
     if attempts is None:
         return spark.createDataFrame([], "hour_start timestamp_ntz, code string, attempts bigint, cards bigint")
     if cards is None:
         return attempts.withColumn("cards", F.lit(0).cast("bigint"))
-    return attempts.join(cards, ["hour_start", "code"], "left").select(
+    return attempts.join(cards, KEYS, "left").select(
         "hour_start", "code", "attempts", F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards")
     )
 

@@ -12,7 +12,7 @@ from riskframe.operators.clusters import connected_components
 from riskframe.operators.joins import skewed_lookup
 from riskframe.operators.prepare import prepare_orders
 from riskframe.plans import order_queries, publish
-from riskframe.sources import load_order_sheet, versioned
+from riskframe.sources import changes, load_order_sheet
 from riskframe.sources.workbooks import serial_to_text
 
 
@@ -83,12 +83,12 @@ def test_a_merge_stopped_between_its_writes_runs_again(spark, sf0001, monkeypatc
     root = tempfile.mkdtemp(prefix="merge-")
     publish.merge_current_orders(spark, early, root)
 
-    def stop_at_orders(df, path, version):
+    def stop_at_orders(df, path, keys, version):
         if path.endswith("/current"):
             raise InterruptedError
-        return versioned.write_version(df, path, version)
+        return changes.store_changes(df, path, keys, version)
 
-    monkeypatch.setattr(publish, "write_version", stop_at_orders)
+    monkeypatch.setattr(publish, "store_changes", stop_at_orders)
     try:
         publish.merge_current_orders(spark, late, root)
     except InterruptedError:
