@@ -10,11 +10,24 @@ from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from riskframe.functions.text import field_names
 
 
+def _first_lines(spark: SparkSession, files: list[str]) -> dict[str, str | None]:
+    """The first line with text of every file, all found in one pass over the lines."""
+    lines = spark.read.text(files).where(F.trim("value") != "").select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+    )
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("line"))
+    # Metadata hold the path in its encoded form, readers take the plain one.
+    listed = spark.read.format("binaryFile").load(files).select("path", F.col("_metadata.file_path").alias("file"))
+    return {r.path: r.line for r in listed.join(first, "file", "left").orderBy("path").collect()}
+
+
 def csv_files(spark: SparkSession, files: list[str], multi_line: bool = True) -> list[tuple[str, DataFrame]]:
     """CSV files with header rows as text tables, one for each layout, with its first file.
 
@@ -22,9 +35,12 @@ def csv_files(spark: SparkSession, files: list[str], multi_line: bool = True) ->
     agree."""
     options = {"header": "true", "multiLine": str(multi_line).lower(), "escape": '"'}
     layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for file in files:
-        header = spark.read.options(header="true", escape='"').csv(file).columns
-        layouts[tuple(field_names(header))].append(file)
+    same_line: dict[str | None, list[str]] = defaultdict(list)
+    for file, line in _first_lines(spark, files).items():
+        same_line[line].append(file)
+    for own in same_line.values():
+        header = spark.read.options(header="true", escape='"').csv(own[0]).columns
+        layouts[tuple(field_names(header))] += own
     parts = []
     for names, own in layouts.items():
         schema = StructType()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from riskframe.operators import metrics, monitoring, order_log
@@ -102,3 +103,16 @@ def test_a_merge_stopped_between_its_writes_runs_again(spark, sf0001, monkeypatc
 def test_order_plans_do_not_read_the_agent_text(spark, sf0001):
     plan = order_queries.weekly_chargeback_cost(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "created_at" in plan and "user_agent" not in plan
+
+
+def test_csv_headers_are_read_once_for_each_layout(spark, tmp_path, monkeypatch):
+    for i in range(6):
+        names = "delivery_id,created_at" if i % 2 else "created_at,delivery_id"
+        values = f"{i},2025-03-04 18:22:05" if i % 2 else f"2025-03-04 18:22:05,{i}"
+        (tmp_path / f"part {i}%20+ü.csv").write_text(f"\n{names}\n{values}\n" if i == 3 else f"{names}\n{values}\n")
+    (tmp_path / "nothing.csv").write_text("")
+    opened, read = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, path, **kw: opened.append(path) or read(self, path, **kw))
+    rows = load_order_sheet(spark, str(tmp_path), "csv").collect()
+    assert sorted((r.delivery_id, r.created_at) for r in rows) == [(str(i), "2025-03-04 18:22:05") for i in range(6)]
+    assert sum(isinstance(path, str) for path in opened) == 2  # the empty file has no header
