@@ -145,6 +145,12 @@ def _written(spans: Column) -> Column:
     )
 
 
+def _number_of(kind: str) -> Column:
+    # The function has one parameter: a second one would receive the span's place in the array.
+    found = F.filter("known", lambda s: s["kind"] == KINDS.index(kind))
+    return F.size(found).cast("long").alias(f"n_{kind}")
+
+
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Per document: doc_id; n_assign, n_access, n_hex and n_random; base_sha256, a digest of
     the known forms; and spans, all findings as kind:start:end in code points, end exclusive.
@@ -183,9 +189,8 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
         F.filter("others", lambda s: s["step"] < F.element_at(limits, s["length_class"] + 1)),
         lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), s["end"].alias("end")),
     )
-    number = {k: F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS[:3])}
     return found.withColumn("random", random).select(
-        "doc_id", *number.values(), F.size("random").cast("long").alias("n_random"),
+        "doc_id", *[_number_of(kind) for kind in KINDS[:3]], F.size("random").cast("long").alias("n_random"),
         F.sha2(_written(F.col("known")), 256).alias("base_sha256"),
         _written(F.array_sort(F.concat("known", "random"))).alias("spans"),
     )

@@ -229,6 +229,14 @@ def test_secrets(spark):
     assert got[3].spans == "access:0:20" and not any(got[i].spans for i in (1, 4, 5, 6))
 
 
+def test_secrets_are_counted_by_kind(spark):
+    # credentials made up for this test
+    access, key = "AKIA" + "Z9" * 8, "0a1b2c3d" * 4
+    texts = [key, f"{access} {key} {key}", f"{key} password=hunter22 {access} token: abcdef1 secret=abcdef2"]
+    got = secret_scan.find_secrets(documents(spark, [(i, t, "en", "x") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in got} == {0: (0, 0, 1), 1: (0, 1, 2), 2: (3, 1, 1)}
+
+
 def test_random_strings_of_every_encoding_are_tested():
     # keys drawn for this test
     draw = np.random.default_rng(3)
