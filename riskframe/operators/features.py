@@ -3,11 +3,12 @@ failed-charge history, derived from the order log, failed charges and dispute la
 
 Orders are placed on each entity's timeline in (created_at, delivery_id) order. Orders
 without a time get null features and are not counted for others; a null entity key gives
-null for that entity's features only. Every running count goes through
-``keyed_running_sums``, so hot entities are split by time chunk instead of landing in
-one task.
+null for that entity's features only.
 
-Sliding-window counts use a sweep over timeline events instead of a range window:
+All features of a consumer come from one shuffle by consumer, as windows over the consumer's
+orders and failed charges. Consumers with very many rows, such as an aggregator account, would
+stall a task that way. Theirs go through ``chunked_running_sums``, which splits them by time.
+There, sliding-window counts use a sweep over timeline events instead of a range window:
 
 * distinct addresses in (t − Δ, t]: each use of an address at s keeps the address active
   from s until its next use or s + Δ, whichever comes first. These intervals are
@@ -20,12 +21,12 @@ Sliding-window counts use a sweep over timeline events instead of a range window
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.stats import safe_rate
-from riskframe.operators.timeline import keyed_running_sums
-
+from riskframe.operators.timeline import by_size, chunked_running_sums, keyed_running_sums
+from riskframe.session import cut_lineage
 
 
 def _hours(n: int) -> Column:
@@ -40,7 +41,7 @@ def address_sequence(timed: DataFrame) -> DataFrame:
     """Adds cx_address_order_num (position among the consumer's orders to that address)
     and the time of the consumer's next order to the same address."""
     numbered = {"cx_address_order_num": F.lit(1)}
-    done = keyed_running_sums(timed, ["consumer_id", "address_id"], _order_key(), numbered, "created_at", next_of="created_at")
+    done = chunked_running_sums(timed, ["consumer_id", "address_id"], _order_key(), numbered, "created_at", next_of="created_at")
     known = F.col("address_id").isNotNull()
     return done.withColumns({
         "cx_address_order_num": F.when(known, F.col("cx_address_order_num")).cast("bigint"),
@@ -54,31 +55,27 @@ def order_numbers(timed: DataFrame, keys: dict[str, Column]) -> DataFrame:
     has a row for each key."""
     uses = F.array(*[F.struct(F.lit(name).alias("number"), value.cast("bigint").alias("value")) for name, value in keys.items()])
     uses = timed.select("delivery_id", "consumer_id", "created_at", F.inline(uses)).where(F.col("value").isNotNull())
-    placed = keyed_running_sums(uses, ["consumer_id", "number", "value"], _order_key(), {"place": F.lit(1)}, "created_at")
+    placed = chunked_running_sums(uses, ["consumer_id", "number", "value"], _order_key(), {"place": F.lit(1)}, "created_at")
     return placed.groupBy("delivery_id").agg(
         *[F.max(F.when(F.col("number") == name, F.col("place"))).cast("bigint").alias(name) for name in keys]
     )
 
 
 def device_history_table(timed: DataFrame) -> DataFrame:
-    """delivery_id with device_deliveries (device orders to date, this one included),
+    """Per order on a known device: device_deliveries (device orders to date, this one included),
     device_prior_chargebacks (earlier disputed orders on the device, any consumer) and
     device_pct_chargeback (their share of earlier orders, 0 without any)."""
-    base = timed.select("delivery_id", "created_at", "device_id", "received_chargeback")
+    base = timed.select("delivery_id", "created_at", "device_id", "received_chargeback").where(F.col("device_id").isNotNull())
     done = keyed_running_sums(
         base, ["device_id"], _order_key(),
         {"_dev_n": F.lit(1), "_dev_cb": F.col("received_chargeback")}, "created_at",
     )
-    known = F.col("device_id").isNotNull()
     done = done.select(
         "delivery_id",
-        F.when(known, F.col("_dev_n")).cast("bigint").alias("device_deliveries"),
-        F.when(known, F.col("_dev_cb") - F.col("received_chargeback")).cast("bigint").alias("device_prior_chargebacks"),
-    )
-    return done.withColumn(
-        "device_pct_chargeback",
-        F.when(F.col("device_deliveries").isNotNull(), safe_rate("device_prior_chargebacks", F.col("device_deliveries") - 1)),
+        F.col("_dev_n").cast("bigint").alias("device_deliveries"),
+        (F.col("_dev_cb") - F.col("received_chargeback")).cast("bigint").alias("device_prior_chargebacks"),
     )
+    return done.withColumn("device_pct_chargeback", safe_rate("device_prior_chargebacks", F.col("device_deliveries") - 1))
 
 
 def _address_events(timed: DataFrame) -> DataFrame:
@@ -150,7 +147,7 @@ def with_consumer_timeline(timed: DataFrame, failures: DataFrame | None = None)
         events = events.unionByName(p, allowMissingColumns=True)
     order = [F.col("ts"), F.col("kind"), F.col("delivery_id")]
     first_date = {"_first_date": F.when(F.col("kind") == 1, F.to_date("ts"))}
-    done = keyed_running_sums(events, ["consumer_id"], order, sums, "ts", key_min=first_date)
+    done = chunked_running_sums(events, ["consumer_id"], order, sums, "ts", key_min=first_date)
     done = done.where(F.col("kind") == 1)
     out = {
         "consumer_age_days": F.datediff(F.to_date("created_at"), F.col("_first_date")).cast("int"),
@@ -180,13 +177,85 @@ HISTORY_COLUMNS = [
     "ccr_past_deliveries", "ccr_chargeback_deliveries", "cx_pct_chargeback",
 ]
 
-_TIMELINE_BASE = ["delivery_id", "consumer_id", "created_at", "address_id", "received_chargeback"]
+#: The position among the consumer's orders with the same value of a column.
+_PLACES = {"cx_device_order_num": "device_id", "cx_address_order_num": "address_id", "cx_card_order_num": "card_id"}
+
+
+def _whole_timelines(timed: DataFrame, attempts: DataFrame | None) -> DataFrame:
+    """``consumer_features`` of consumers whose rows fit into one task."""
+    rows = timed.withColumns({"ts": F.col("created_at"), "kind": F.lit(1)}).drop("created_at")
+    if attempts is not None:
+        tried = attempts.select("consumer_id", F.col("attempted_at").alias("ts"), F.lit(2).alias("kind"))
+        rows = rows.unionByName(tried, allowMissingColumns=True)
+    rows = rows.repartition("consumer_id")  # serves every window below
+    placed = {name: key for name, key in _PLACES.items() if key in timed.columns}
+    for name, key in placed.items():
+        same = Window.partitionBy("consumer_id", key).orderBy("ts", "delivery_id")
+        rows = rows.withColumn(name, F.when(F.col(key).isNotNull(), F.row_number().over(same)).cast("bigint"))
+    upto = Window.partitionBy("consumer_id").orderBy("ts", "kind", "delivery_id").rowsBetween(Window.unboundedPreceding, 0)
+    is_order = F.col("kind") == 1
+    rows = rows.withColumns({
+        "cx_order_num": F.count(F.when(is_order, 1)).over(upto),
+        "_first": F.min(F.when(is_order, F.col("ts"))).over(upto),
+    })
+    out = {
+        "consumer_age_days": F.datediff(F.to_date("ts"), F.to_date("_first")).cast("int"),
+        "cx_order_num": F.col("cx_order_num"),
+    } | {name: F.col(name) for name in placed}
+    if "received_chargeback" in timed.columns:
+        rows = rows.withColumn("_cb", F.sum(F.coalesce("received_chargeback", F.lit(0))).over(upto))
+        before, bad = F.col("cx_order_num") - 1, F.col("_cb") - F.col("received_chargeback")
+        out |= {"ccr_past_deliveries": before, "ccr_chargeback_deliveries": bad.cast("bigint"), "cx_pct_chargeback": safe_rate(bad, before)}
+    past = "OVER (PARTITION BY consumer_id ORDER BY ts RANGE BETWEEN INTERVAL '{}' DAY TO SECOND PRECEDING AND {})"
+    recent = {}
+    if "address_id" in timed.columns:
+        rows = rows.withColumn("cx_unique_addresses", F.count(F.when(F.col("cx_address_order_num") == 1, 1)).over(upto))
+        out["cx_unique_addresses"] = F.col("cx_unique_addresses")
+        for name, span in {"unique_address_past_1day": "0 23:59:59.999999", "unique_address_past_7day": "6 23:59:59.999999"}.items():
+            recent[name] = F.expr(f"size(collect_set(address_id) {past.format(span, 'CURRENT ROW')})").cast("bigint")
+    if attempts is not None:
+        for name, span in {"fail_charges_1hr": "0 01:00:00", "fail_charges_1d": "1 00:00:00", "fail_charges_7d": "7 00:00:00"}.items():
+            until = "INTERVAL '0 00:00:00.000001' DAY TO SECOND PRECEDING"
+            recent[name] = F.expr(f"count(CASE WHEN kind = 2 THEN 1 END) {past.format(span, until)}")
+    rows = rows.withColumns(recent).where(is_order)
+    return rows.select("delivery_id", *[c.alias(n) for n, c in out.items()], *recent)
+
+
+def _split_timelines(timed: DataFrame, attempts: DataFrame | None) -> DataFrame:
+    """``consumer_features`` of consumers with too many rows for one task."""
+    rows = address_sequence(timed) if "address_id" in timed.columns else timed
+    done = with_consumer_timeline(rows, attempts).drop(*[c for c in timed.columns if c != "delivery_id"], "_next_address_use")
+    others = {name: F.col(key) for name, key in _PLACES.items() if key in timed.columns and key != "address_id"}
+    return done.join(order_numbers(timed, others), "delivery_id", "left") if others else done
+
+
+def consumer_features(timed: DataFrame, failures: DataFrame | None = None) -> DataFrame:
+    """delivery_id and the consumer's history at each order, as far as the input allows:
+
+    always cx_order_num and consumer_age_days; the order numbers of the address_id, device_id
+    and card_id present; with address_id also the counts of distinct addresses; with
+    received_chargeback the consumer's earlier chargebacks; with ``failures`` the failed charges
+    before the order. ``timed`` holds orders with a time and should be stored."""
+    attempts = [] if failures is None else [distinct_attempts(failures)]
+    whole, large = by_size(["consumer_id"], timed, *attempts)
+    done = _whole_timelines(whole[0], whole[1] if attempts else None)
+    if large:
+        done = done.unionByName(_split_timelines(large[0], large[1] if attempts else None))
+    return done
 
 
 def _timed_base(orders: DataFrame, cols: list[str]) -> DataFrame:
     return orders.where(F.col("created_at").isNotNull()).select(*cols)
 
 
+def _consumer_columns(orders: DataFrame, keep: list[str], read: list[str], names: list[str], failures: DataFrame | None = None) -> DataFrame:
+    """Per order, the columns in ``keep`` and the consumer features in ``names``, worked out from
+    the columns in ``read``."""
+    orders = cut_lineage(orders.select("delivery_id", "consumer_id", "created_at", *read))
+    done = consumer_features(orders.where(F.col("created_at").isNotNull()), failures)
+    return _attach(orders, keep, done.select("delivery_id", *names))
+
+
 def _attach(orders: DataFrame, keep: list[str], *tables: DataFrame) -> DataFrame:
     """Left-joins per-order feature tables to the orders by delivery_id (orders without a
     time, absent from the tables, get nulls)."""
@@ -199,80 +268,58 @@ def _attach(orders: DataFrame, keep: list[str], *tables: DataFrame) -> DataFrame
 def history_features(labeled: DataFrame, failures: DataFrame) -> DataFrame:
     """The enriched order table: each labeled current order with all history features.
 
-    Each entity pass reads the same narrow timed-order base and yields a narrow table
+    ``labeled`` is read by several passes and should be stored. Each pass yields a narrow table
     keyed by delivery_id; the tables are joined back to the orders on that uniform key.
     """
     base = _timed_base(labeled, ["delivery_id", "consumer_id", "created_at", "device_id", "address_id",
                                  "card_id", "received_chargeback"])
-    by_address = address_sequence(base.select(*_TIMELINE_BASE))
-    consumer = with_consumer_timeline(by_address, failures).drop(
-        "consumer_id", "created_at", "address_id", "received_chargeback", "_next_address_use"
-    )
-    numbers = order_numbers(base, {"cx_device_order_num": F.col("device_id"), "cx_card_order_num": F.col("card_id")})
-    device = device_history_table(base)
     keep = [c for c in HISTORY_COLUMNS if c in labeled.columns]
-    return _attach(labeled, keep, consumer, numbers, device).select(*HISTORY_COLUMNS)
+    return _attach(labeled, keep, consumer_features(base, failures), device_history_table(base)).select(*HISTORY_COLUMNS)
 
 
 def consumer_age(current: DataFrame) -> DataFrame:
     """Days from the consumer's first order date to each order's date."""
-    res = with_consumer_timeline(_timed_base(current, ["delivery_id", "consumer_id", "created_at"]))
-    return _attach(current, ["delivery_id", "consumer_id"], res.select("delivery_id", "consumer_age_days"))
+    return _consumer_columns(current, ["delivery_id", "consumer_id"], [], ["consumer_age_days"])
 
 
 def order_sequences(current: DataFrame) -> DataFrame:
     """The order's position among the consumer's orders overall and on its device,
     address and card."""
-    base = _timed_base(current, ["delivery_id", "consumer_id", "created_at", "device_id", "address_id", "card_id"])
-    numbers = order_numbers(base, {
-        "cx_order_num": F.lit(0), "cx_device_order_num": F.col("device_id"),
-        "cx_address_order_num": F.col("address_id"), "cx_card_order_num": F.col("card_id"),
-    })
-    return _attach(current, ["delivery_id"], numbers)
-
-
-def _address_timeline(current: DataFrame) -> DataFrame:
-    base = _timed_base(current, ["delivery_id", "consumer_id", "created_at", "address_id"])
-    return with_consumer_timeline(address_sequence(base))
+    names = ["cx_order_num", "cx_device_order_num", "cx_address_order_num", "cx_card_order_num"]
+    return _consumer_columns(current, ["delivery_id"], ["device_id", "address_id", "card_id"], names)
 
 
 def lifetime_addresses(current: DataFrame) -> DataFrame:
     """Distinct addresses the consumer used up to and including each order."""
-    res = _address_timeline(current).select("delivery_id", "cx_unique_addresses")
-    return _attach(current, ["delivery_id"], res)
+    return _consumer_columns(current, ["delivery_id"], ["address_id"], ["cx_unique_addresses"])
 
 
 def address_velocity(current: DataFrame) -> DataFrame:
     """Distinct addresses the consumer used in the 24 hours and 7 days up to each order."""
-    res = _address_timeline(current).select("delivery_id", "unique_address_past_1day", "unique_address_past_7day")
-    return _attach(current, ["delivery_id"], res)
+    return _consumer_columns(current, ["delivery_id"], ["address_id"], ["unique_address_past_1day", "unique_address_past_7day"])
 
 
 def address_features(current: DataFrame) -> DataFrame:
     """Lifetime and windowed distinct-address counts together, from one timeline pass."""
-    res = _address_timeline(current).select(
-        "delivery_id", "cx_unique_addresses", "unique_address_past_1day", "unique_address_past_7day")
-    return _attach(current, ["delivery_id"], res)
+    names = ["cx_unique_addresses", "unique_address_past_1day", "unique_address_past_7day"]
+    return _consumer_columns(current, ["delivery_id"], ["address_id"], names)
 
 
 def failed_charge_velocity(current: DataFrame, failures: DataFrame) -> DataFrame:
     """Failed charges of the consumer in the hour, day and week before each order."""
-    res = with_consumer_timeline(_timed_base(current, ["delivery_id", "consumer_id", "created_at"]), failures)
-    return _attach(current, ["delivery_id"],
-                   res.select("delivery_id", "fail_charges_1hr", "fail_charges_1d", "fail_charges_7d"))
+    return _consumer_columns(current, ["delivery_id"], [], ["fail_charges_1hr", "fail_charges_1d", "fail_charges_7d"], failures)
 
 
 def device_history(labeled: DataFrame) -> DataFrame:
     """The device's deliveries to date and its prior chargeback count and share."""
-    base = _timed_base(labeled, ["delivery_id", "created_at", "device_id", "received_chargeback"])
-    return _attach(labeled, ["delivery_id"], device_history_table(base))
+    orders = cut_lineage(labeled.select("delivery_id", "created_at", "device_id", "received_chargeback"))
+    return _attach(orders, ["delivery_id"], device_history_table(orders.where(F.col("created_at").isNotNull())))
 
 
 def consumer_history(labeled: DataFrame) -> DataFrame:
     """The consumer's earlier deliveries, earlier chargebacks and their ratio."""
-    res = with_consumer_timeline(_timed_base(labeled, ["delivery_id", "consumer_id", "created_at", "received_chargeback"]))
-    return _attach(labeled, ["delivery_id"],
-                   res.select("delivery_id", "ccr_past_deliveries", "ccr_chargeback_deliveries", "cx_pct_chargeback"))
+    names = ["ccr_past_deliveries", "ccr_chargeback_deliveries", "cx_pct_chargeback"]
+    return _consumer_columns(labeled, ["delivery_id"], ["received_chargeback"], names)
 
 
 def _reference_sql() -> dict[str, str]:

@@ -1,17 +1,42 @@
 """Running totals along an entity's timeline that stay balanced when one entity is huge.
 
-A plain window partitioned by entity puts all of an entity's rows into one task; an
-aggregator account or a shared device then stalls the job. Here the timeline is cut into
-time chunks (hours by default): running totals are computed inside each (entity, chunk)
-window, and each chunk is offset by the totals of the entity's earlier chunks, taken from
-a small per-(entity, chunk) aggregate. The largest task holds one entity-hour of rows.
+A plain window partitioned by entity puts all of an entity's rows into one task. That is the
+cheapest way for almost all entities, but an aggregator account or a shared device would stall
+the job. Entities with more than ``WHOLE_ROWS`` rows are therefore found first, and their
+timelines are cut into time chunks (hours by default): running totals are computed inside each
+(entity, chunk) window, and each chunk is offset by the totals of the entity's earlier chunks,
+taken from a per-(entity, chunk) aggregate. Of such an entity, a task holds an hour of rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import cut_lineage
+
+#: The most rows of an entity that one window takes whole.
+WHOLE_ROWS = 10_000
+
+
+def by_size(keys: list[str], *tables: DataFrame) -> tuple[list[DataFrame], list[DataFrame] | None]:
+    """Splits each table into the rows of entities with at most ``WHOLE_ROWS`` rows, over all
+    tables together, and the rows of larger entities or with a null key (None without any).
+
+    The large entities number fewer than the rows by that factor, so they are broadcast. The
+    tables are read for the count and again by the results, and should be cheap to read."""
+    rows = reduce(DataFrame.unionByName, [t.select(*keys) for t in tables])
+    some_null = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    large = rows.where(~some_null).groupBy(*keys).count().where(F.col("count") > WHOLE_ROWS)
+    large = large.unionByName(rows.where(some_null).select(*keys, F.lit(0).alias("count")).distinct())
+    large = cut_lineage(large.select(*[F.col(k).alias(f"_large_{k}") for k in keys]))
+    if large.isEmpty():
+        return list(tables), None
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_large_{k}")) for k in keys])
+    return tuple([t.join(F.broadcast(large), same, how) for t in tables] for how in ("left_anti", "left_semi"))
+
 
 def chunk_of(ts: Column, unit: str = "hour") -> Column:
     """The time chunk a timestamp belongs to."""
@@ -19,6 +44,29 @@ def chunk_of(ts: Column, unit: str = "hour") -> Column:
 
 
 def keyed_running_sums(
+    df: DataFrame,
+    keys: list[str],
+    order_by: list[Column],
+    sums: dict[str, Column],
+    ts: str,
+    next_of: str | None = None,
+    row_id: str = "delivery_id",
+) -> DataFrame:
+    """Adds, per row, the inclusive running sum of each ``sums`` value over the rows of the
+    same ``keys`` ordered by ``order_by``, as ``chunked_running_sums`` does, which takes the
+    large entities and the rows with a null key."""
+    (whole,), large = by_size(keys, df)
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    out = {n: F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)) for n, c in sums.items()}
+    if next_of:
+        out[f"_next_{next_of}"] = F.lead(next_of).over(w)
+    done = whole.withColumns(out)
+    if large:
+        done = done.unionByName(chunked_running_sums(large[0], keys, order_by, sums, ts, next_of, row_id=row_id))
+    return done
+
+
+def chunked_running_sums(
     df: DataFrame,
     keys: list[str],
     order_by: list[Column],

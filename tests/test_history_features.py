@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from riskframe.operators import features
+from riskframe.operators import features, timeline
 from riskframe.plans import order_queries
 from tests.helpers import assert_matches_sql, assert_rows
 
@@ -72,3 +72,15 @@ def test_null_time_and_keys(spark):
     assert dev[3].device_deliveries == 1 and dev[3].device_pct_chargeback == 0.0
     hist = {r.delivery_id: r for r in features.consumer_history(orders).collect()}
     assert hist[2].ccr_past_deliveries is None and hist[3].ccr_past_deliveries == 1
+
+
+def test_large_consumers_and_devices_are_split_by_time(spark, sf001, monkeypatch):
+    whole = order_queries.history_features_build(spark, sf001).collect()
+    monkeypatch.setattr(timeline, "WHOLE_ROWS", 20)
+    assert_rows(order_queries.history_features_build(spark, sf001), whole)
+
+
+def test_ordinary_consumers_are_shuffled_once(spark, sf0001):
+    built = order_queries.history_features_build(spark, sf0001)
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(consumer_id") == 1 and "_chunk" not in plan
