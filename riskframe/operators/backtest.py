@@ -18,7 +18,7 @@ from riskframe.operators import rules
 from riskframe.operators.disputes import dispute_states
 from riskframe.operators.joins import broadcast_lookup, salted_lookup, skewed_lookup
 from riskframe.operators.order_log import latest_orders
-from riskframe.operators.timeline import keyed_running_sums
+from riskframe.operators.timeline import by_size, chunked_running_sums
 from riskframe.session import cut_lineage
 
 _MONDAY = "1970-01-05"
@@ -82,13 +82,25 @@ def _known_quantile(spans: DataFrame, value: Column, share: float, name: str) ->
 
 
 def _known_address_cut(spans: DataFrame) -> DataFrame:
-    """The 0.9 quantile of lifetime address counts over the known orders of each week."""
+    """The 0.9 quantile of lifetime address counts over the known orders of each week.
+
+    Orders are shuffled by consumer before they are spread over the weeks, and only the number
+    of orders for each week and count leaves the tasks."""
     timed = spans.where(F.col("created_at").isNotNull()).select("delivery_id", "since", "until", "created_at", "consumer_id", "address_id")
+    (whole,), large = by_size(["consumer_id"], timed)
+    weeks = _each_week(whole.repartition("consumer_id"))
     order = [F.col("created_at"), F.col("delivery_id")]
-    used = keyed_running_sums(_each_week(timed), ["week", "consumer_id", "address_id"], order, {"use": F.lit(1)}, "created_at")
-    new = (F.col("address_id").isNotNull() & (F.col("use") == 1)).cast("int")
-    seen = keyed_running_sums(used, ["week", "consumer_id"], order, {"addresses": new}, "created_at")
-    return seen.groupBy("week").agg(F.percentile(F.col("addresses").cast("double"), 0.9).alias("p90_addresses"))
+    use = F.row_number().over(Window.partitionBy("consumer_id", "week", "address_id").orderBy(*order))
+    new = F.when(F.col("address_id").isNotNull() & (F.col("use") == 1), 1)
+    upto = Window.partitionBy("consumer_id", "week").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    seen = weeks.withColumn("use", use).select("week", F.count(new).over(upto).alias("addresses"))
+    if large:
+        used = chunked_running_sums(_each_week(large[0]), ["week", "consumer_id", "address_id"], order, {"use": F.lit(1)}, "created_at")
+        new = (F.col("address_id").isNotNull() & (F.col("use") == 1)).cast("int")
+        counted = chunked_running_sums(used, ["week", "consumer_id"], order, {"addresses": new}, "created_at")
+        seen = seen.unionByName(counted.select("week", "addresses"))
+    counts = seen.groupBy("week", F.col("addresses").cast("double").alias("addresses")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("week").agg(F.percentile("addresses", 0.9, F.col("n")).alias("p90_addresses"))
 
 
 def _risky_devices(spans: DataFrame, tested: DataFrame, weekly: DataFrame) -> DataFrame:
