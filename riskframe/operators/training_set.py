@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.timeline import keyed_running_sums
+from riskframe.session import cut_lineage
 
 #: Each count and the key that orders share.
 KNOWN_COUNTS = {
@@ -32,7 +33,8 @@ def known_chargebacks(orders: DataFrame, states: DataFrame) -> DataFrame:
     key had a dispute opened before this order was placed; null for a null key. Orders without
     a time have no row, but their disputes count for others."""
     opened = states.groupBy("delivery_id").agg(F.min("opened_at").alias("opened_at"))
-    orders = orders.select("delivery_id", "created_at", *KNOWN_COUNTS.values()).join(opened, "delivery_id", "left")
+    # The running counts read these rows more than once.
+    orders = cut_lineage(orders.select("delivery_id", "created_at", *KNOWN_COUNTS.values()).join(opened, "delivery_id", "left"))
     # Within an instant orders come first: a dispute opened just then isn't known yet.
     moments = F.array(
         F.struct(F.col("created_at").alias("at"), F.lit(0).alias("opening")),
