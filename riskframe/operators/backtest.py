@@ -18,7 +18,7 @@ from riskframe.operators import rules
 from riskframe.operators.disputes import dispute_states
 from riskframe.operators.joins import broadcast_lookup, salted_lookup, skewed_lookup
 from riskframe.operators.order_log import latest_orders
-from riskframe.operators.timeline import by_size, chunked_running_sums
+from riskframe.operators.timeline import by_size, chunked_running_sums, gathered
 from riskframe.session import cut_lineage
 
 _MONDAY = "1970-01-05"
@@ -87,8 +87,8 @@ def _known_address_cut(spans: DataFrame) -> DataFrame:
     Orders are shuffled by consumer before they are spread over the weeks, and only the number
     of orders for each week and count leaves the tasks."""
     timed = spans.where(F.col("created_at").isNotNull()).select("delivery_id", "since", "until", "created_at", "consumer_id", "address_id")
-    (whole,), large = by_size(["consumer_id"], timed)
-    weeks = _each_week(whole.repartition("consumer_id"))
+    (whole,), large, count = by_size(["consumer_id"], timed)
+    weeks = _each_week(gathered(whole, ["consumer_id"], count))
     order = [F.col("created_at"), F.col("delivery_id")]
     use = F.row_number().over(Window.partitionBy("consumer_id", "week", "address_id").orderBy(*order))
     new = F.when(F.col("address_id").isNotNull() & (F.col("use") == 1), 1)

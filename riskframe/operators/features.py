@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.stats import safe_rate
-from riskframe.operators.timeline import by_size, chunked_running_sums, keyed_running_sums
-from riskframe.session import cut_lineage
+from riskframe.operators.timeline import by_size, chunked_running_sums, gathered, keyed_running_sums
+from riskframe.session import store_rows
 
 
 def _hours(n: int) -> Column:
@@ -61,21 +61,27 @@ def order_numbers(timed: DataFrame, keys: dict[str, Column]) -> DataFrame:
     )
 
 
-def device_history_table(timed: DataFrame) -> DataFrame:
-    """Per order on a known device: device_deliveries (device orders to date, this one included),
-    device_prior_chargebacks (earlier disputed orders on the device, any consumer) and
-    device_pct_chargeback (their share of earlier orders, 0 without any)."""
-    base = timed.select("delivery_id", "created_at", "device_id", "received_chargeback").where(F.col("device_id").isNotNull())
+def with_device_history(orders: DataFrame) -> DataFrame:
+    """Adds device_deliveries (device orders to date, this one included) and
+    device_prior_chargebacks (earlier disputed orders on the device, any consumer). Both are null
+    for orders without a time or device."""
+    placed = F.col("created_at").isNotNull() & F.col("device_id").isNotNull()
     done = keyed_running_sums(
-        base, ["device_id"], _order_key(),
+        orders.where(placed), ["device_id"], _order_key(),
         {"_dev_n": F.lit(1), "_dev_cb": F.col("received_chargeback")}, "created_at",
     )
     done = done.select(
-        "delivery_id",
+        *orders.columns,
         F.col("_dev_n").cast("bigint").alias("device_deliveries"),
         (F.col("_dev_cb") - F.col("received_chargeback")).cast("bigint").alias("device_prior_chargebacks"),
     )
-    return done.withColumn("device_pct_chargeback", safe_rate("device_prior_chargebacks", F.col("device_deliveries") - 1))
+    return done.unionByName(orders.where(~placed), allowMissingColumns=True)
+
+
+def _device_share() -> Column:
+    """device_pct_chargeback: the disputed share of the device's earlier orders, 0 without any."""
+    known = F.col("device_deliveries").isNotNull()
+    return F.when(known, safe_rate("device_prior_chargebacks", F.col("device_deliveries") - 1)).alias("device_pct_chargeback")
 
 
 def _address_events(timed: DataFrame) -> DataFrame:
@@ -181,13 +187,13 @@ HISTORY_COLUMNS = [
 _PLACES = {"cx_device_order_num": "device_id", "cx_address_order_num": "address_id", "cx_card_order_num": "card_id"}
 
 
-def _whole_timelines(timed: DataFrame, attempts: DataFrame | None) -> DataFrame:
+def _whole_timelines(timed: DataFrame, attempts: DataFrame | None, count: int) -> DataFrame:
     """``consumer_features`` of consumers whose rows fit into one task."""
     rows = timed.withColumns({"ts": F.col("created_at"), "kind": F.lit(1)}).drop("created_at")
     if attempts is not None:
         tried = attempts.select("consumer_id", F.col("attempted_at").alias("ts"), F.lit(2).alias("kind"))
         rows = rows.unionByName(tried, allowMissingColumns=True)
-    rows = rows.repartition("consumer_id")  # serves every window below
+    rows = gathered(rows, ["consumer_id"], count)  # serves every window below
     placed = {name: key for name, key in _PLACES.items() if key in timed.columns}
     for name, key in placed.items():
         same = Window.partitionBy("consumer_id", key).orderBy("ts", "delivery_id")
@@ -218,7 +224,8 @@ def _whole_timelines(timed: DataFrame, attempts: DataFrame | None) -> DataFrame:
             until = "INTERVAL '0 00:00:00.000001' DAY TO SECOND PRECEDING"
             recent[name] = F.expr(f"count(CASE WHEN kind = 2 THEN 1 END) {past.format(span, until)}")
     rows = rows.withColumns(recent).where(is_order)
-    return rows.select("delivery_id", *[c.alias(n) for n, c in out.items()], *recent)
+    kept = [F.col("ts").alias(c) if c == "created_at" else F.col(c) for c in timed.columns]
+    return rows.select(*kept, *[c.alias(n) for n, c in out.items()], *recent)
 
 
 def _split_timelines(timed: DataFrame, attempts: DataFrame | None) -> DataFrame:
@@ -229,52 +236,46 @@ def _split_timelines(timed: DataFrame, attempts: DataFrame | None) -> DataFrame:
     return done.join(order_numbers(timed, others), "delivery_id", "left") if others else done
 
 
-def consumer_features(timed: DataFrame, failures: DataFrame | None = None) -> DataFrame:
-    """delivery_id and the consumer's history at each order, as far as the input allows:
+def consumer_features(orders: DataFrame, failures: DataFrame | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """Adds the consumer's history at each order, as far as the input allows:
 
     always cx_order_num and consumer_age_days; the order numbers of the address_id, device_id
     and card_id present; with address_id also the counts of distinct addresses; with
     received_chargeback the consumer's earlier chargebacks; with ``failures`` the failed charges
-    before the order. ``timed`` holds orders with a time and should be stored."""
+    before the order. Orders without a time get nulls.
+
+    The orders keep their columns on the way, so nothing is joined back to them. Consumers are
+    counted, and large ones worked out, from ``stored``: the same orders where they are cheap to
+    read, by default ``orders``."""
+    stored = orders if stored is None else stored
+    timed = F.col("created_at").isNotNull()
     attempts = [] if failures is None else [distinct_attempts(failures)]
-    whole, large = by_size(["consumer_id"], timed, *attempts)
-    done = _whole_timelines(whole[0], whole[1] if attempts else None)
+    read = [c for c in ("delivery_id", "consumer_id", "created_at", *_PLACES.values(), "received_chargeback") if c in stored.columns]
+    tables = [stored.where(timed).select(*read), *attempts]
+    whole, large, count = by_size(["consumer_id"], *tables, also=orders.where(timed))
+    done = _whole_timelines(whole[-1], whole[1] if attempts else None, count)
     if large:
-        done = done.unionByName(_split_timelines(large[0], large[1] if attempts else None))
-    return done
-
-
-def _timed_base(orders: DataFrame, cols: list[str]) -> DataFrame:
-    return orders.where(F.col("created_at").isNotNull()).select(*cols)
+        features = _split_timelines(large[0], large[1] if attempts else None)
+        done = done.unionByName(large[-1].join(features, "delivery_id", "left"))
+    return done.unionByName(orders.where(~timed), allowMissingColumns=True)
 
 
 def _consumer_columns(orders: DataFrame, keep: list[str], read: list[str], names: list[str], failures: DataFrame | None = None) -> DataFrame:
     """Per order, the columns in ``keep`` and the consumer features in ``names``, worked out from
     the columns in ``read``."""
-    orders = cut_lineage(orders.select("delivery_id", "consumer_id", "created_at", *read))
-    done = consumer_features(orders.where(F.col("created_at").isNotNull()), failures)
-    return _attach(orders, keep, done.select("delivery_id", *names))
-
-
-def _attach(orders: DataFrame, keep: list[str], *tables: DataFrame) -> DataFrame:
-    """Left-joins per-order feature tables to the orders by delivery_id (orders without a
-    time, absent from the tables, get nulls)."""
-    out = orders.select(*keep)
-    for t in tables:
-        out = out.join(t, "delivery_id", "left")
-    return out
+    orders = store_rows(orders.select("delivery_id", "consumer_id", "created_at", *read))
+    return consumer_features(orders, failures).select(*keep, *names)
 
 
 def history_features(labeled: DataFrame, failures: DataFrame) -> DataFrame:
     """The enriched order table: each labeled current order with all history features.
 
-    ``labeled`` is read by several passes and should be stored. Each pass yields a narrow table
-    keyed by delivery_id; the tables are joined back to the orders on that uniform key.
+    ``labeled`` is read by several passes and should be stored. The orders are shuffled by device
+    and then by consumer, and take each step's features along.
     """
-    base = _timed_base(labeled, ["delivery_id", "consumer_id", "created_at", "device_id", "address_id",
-                                 "card_id", "received_chargeback"])
-    keep = [c for c in HISTORY_COLUMNS if c in labeled.columns]
-    return _attach(labeled, keep, consumer_features(base, failures), device_history_table(base)).select(*HISTORY_COLUMNS)
+    orders = with_device_history(labeled.select(*[c for c in HISTORY_COLUMNS if c in labeled.columns]))
+    done = consumer_features(orders, failures, stored=labeled)
+    return done.withColumn("device_pct_chargeback", _device_share()).select(*HISTORY_COLUMNS)
 
 
 def consumer_age(current: DataFrame) -> DataFrame:
@@ -312,8 +313,8 @@ def failed_charge_velocity(current: DataFrame, failures: DataFrame) -> DataFrame
 
 def device_history(labeled: DataFrame) -> DataFrame:
     """The device's deliveries to date and its prior chargeback count and share."""
-    orders = cut_lineage(labeled.select("delivery_id", "created_at", "device_id", "received_chargeback"))
-    return _attach(orders, ["delivery_id"], device_history_table(orders.where(F.col("created_at").isNotNull())))
+    orders = store_rows(labeled.select("delivery_id", "created_at", "device_id", "received_chargeback"))
+    return with_device_history(orders).select("delivery_id", "device_deliveries", "device_prior_chargebacks", _device_share())
 
 
 def consumer_history(labeled: DataFrame) -> DataFrame:

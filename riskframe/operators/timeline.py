@@ -15,27 +15,43 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.session import cut_lineage
-
 #: The most rows of an entity that one window takes whole.
 WHOLE_ROWS = 10_000
 
+#: The rows that a task takes, about, when a table is large.
+TASK_ROWS = 250_000
+
 
-def by_size(keys: list[str], *tables: DataFrame) -> tuple[list[DataFrame], list[DataFrame] | None]:
+def by_size(
+    keys: list[str], *tables: DataFrame, also: DataFrame | None = None
+) -> tuple[list[DataFrame], list[DataFrame] | None, int]:
     """Splits each table into the rows of entities with at most ``WHOLE_ROWS`` rows, over all
     tables together, and the rows of larger entities or with a null key (None without any).
+    The number of all rows comes last. ``also`` is split too, as the last table, but not counted.
 
     The large entities number fewer than the rows by that factor, so they are broadcast. The
     tables are read for the count and again by the results, and should be cheap to read."""
     rows = reduce(DataFrame.unionByName, [t.select(*keys) for t in tables])
     some_null = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
-    large = rows.where(~some_null).groupBy(*keys).count().where(F.col("count") > WHOLE_ROWS)
-    large = large.unionByName(rows.where(some_null).select(*keys, F.lit(0).alias("count")).distinct())
-    large = cut_lineage(large.select(*[F.col(k).alias(f"_large_{k}") for k in keys]))
-    if large.isEmpty():
-        return list(tables), None
+    apart = F.when(some_null | (F.col("count") > WHOLE_ROWS), F.struct(*[F.col(k).alias(f"_large_{k}") for k in keys]))
+    sizes = rows.groupBy(*keys).count().agg(F.sum("count").alias("rows"), F.collect_list(apart).alias("large"))
+    found = sizes.first()
+    tables = tables if also is None else (*tables, also)
+    if not found.large:
+        return list(tables), None, found.rows or 0
+    large = rows.sparkSession.createDataFrame(found.large, sizes.schema["large"].dataType.elementType)
     same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_large_{k}")) for k in keys])
-    return tuple([t.join(F.broadcast(large), same, how) for t in tables] for how in ("left_anti", "left_semi"))
+    whole, apart = ([t.join(F.broadcast(large), same, how) for t in tables] for how in ("left_anti", "left_semi"))
+    return whole, apart, found.rows
+
+
+def gathered(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """Brings rows of the same keys together. Many rows are dealt to so many tasks that each sorts
+    about ``TASK_ROWS``, however large the table is."""
+    parts = count // TASK_ROWS + 1
+    if parts <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(parts, *keys)
 
 
 def chunk_of(ts: Column, unit: str = "hour") -> Column:
@@ -55,7 +71,8 @@ def keyed_running_sums(
     """Adds, per row, the inclusive running sum of each ``sums`` value over the rows of the
     same ``keys`` ordered by ``order_by``, as ``chunked_running_sums`` does, which takes the
     large entities and the rows with a null key."""
-    (whole,), large = by_size(keys, df)
+    (whole,), large, count = by_size(keys, df)
+    whole = gathered(whole, keys, count)
     w = Window.partitionBy(*keys).orderBy(*order_by)
     out = {n: F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)) for n, c in sums.items()}
     if next_of:

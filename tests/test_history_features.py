@@ -84,3 +84,10 @@ def test_ordinary_consumers_are_shuffled_once(spark, sf0001):
     built = order_queries.history_features_build(spark, sf0001)
     plan = built._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(consumer_id") == 1 and "_chunk" not in plan
+
+
+def test_orders_are_not_joined_back_and_tasks_stay_small(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(timeline, "TASK_ROWS", 10)
+    for query in (order_queries.failed_charge_velocity, order_queries.history_features_build):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "REPARTITION_BY_NUM" in plan
