@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.joins import broadcast_lookup, salted_lookup
+from riskframe.session import store_rows
 
 RULE_KEYS = [
     "hot_window",
@@ -146,7 +147,8 @@ def risk_rule_flags(enriched: DataFrame, score_threshold: float | None = None, k
     """All seven flags per enriched order, plus rules_hit (0-7).
 
     One global aggregate yields every baseline and cut-off; weekday-hour cell rates are
-    broadcast (bounded at 168 rows) and platform rates are a salted lookup.
+    broadcast (bounded at 168 rows) and platform rates are a salted lookup. They are stored
+    first, so their size is known: the orders are shuffled only if there are very many platforms.
     """
     keep = keep or []
     glob = enriched.agg(
@@ -157,7 +159,7 @@ def risk_rule_flags(enriched: DataFrame, score_threshold: float | None = None, k
         F.percentile(F.coalesce(F.col("gov"), F.lit(0)).cast("double"), 0.8).alias("p80_gov"),
     )
     df = broadcast_lookup(_cells(enriched), hot_window_rates(enriched), ["_dow", "_hour"])
-    df = salted_lookup(df, platform_rates(enriched), ["platform"], "delivery_id")
+    df = salted_lookup(df, store_rows(platform_rates(enriched)), ["platform"], "delivery_id")
     df = df.crossJoin(F.broadcast(glob))
     flags = {
         "hot_window": _true(F.col("cell_rate") > F.col("baseline_rate")),

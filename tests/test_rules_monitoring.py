@@ -73,3 +73,8 @@ def test_approximate_deciles_rank_error(spark, sf001):
         at_or_below = bisect.bisect_right(values, r.gov_cents)
         assert r.gov_cents in set(values)
         assert below <= (r.q + 0.01) * n and at_or_below >= (r.q - 0.01) * n
+
+
+def test_rule_flags_do_not_shuffle_the_orders(spark, sf0001):
+    plan = order_queries.risk_rule_flags(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "_salt" in plan
