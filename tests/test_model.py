@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
+from riskframe.operators import model
 from riskframe.plans import order_queries
 
 
@@ -19,3 +22,24 @@ def test_model_beats_threshold_on_held_out_weeks(spark, sf001):
     from pyspark.ml import PipelineModel
 
     assert PipelineModel.load(f"{out}/model") is not None
+
+
+def test_training_works_its_inputs_out_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        read.add(1)
+        return value
+
+    n = F.col("id").cast("double")
+    rows = spark.range(0, 200, 1, 2).select(
+        (n % 2).alias("label"), F.when(n % 3 == 0, "web").otherwise("ios").alias("platform_norm"),
+        counted(n).alias("risk_score"), *[(n % 7).alias(c) for c in model.NUMERIC_INPUTS if c != "risk_score"],
+    )
+    pipeline = model.fraud_pipeline(max_iter=2, max_depth=2)
+    fitted = model.fit_pipeline(pipeline, rows)
+    assert read.value == 200
+    whole = pipeline.fit(rows)
+    assert read.value > 400
+    assert fitted.stages[-1].toDebugString == whole.stages[-1].toDebugString
