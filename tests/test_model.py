@@ -43,3 +43,22 @@ def test_training_works_its_inputs_out_once(spark):
     whole = pipeline.fit(rows)
     assert read.value > 400
     assert fitted.stages[-1].toDebugString == whole.stages[-1].toDebugString
+
+
+def test_weekly_areas_merge_the_order_log_once(spark, sf0001, monkeypatch, tmp_path):
+    merged, current = [], order_queries.current
+
+    def counted(*args):
+        merged.append(args)
+        return current(*args)
+
+    def scored(spark, folder, out_root, orders=None):
+        """Scores without a training run, which this test doesn't need."""
+        orders = order_queries.enriched(spark, folder) if orders is None else orders
+        return orders.select("delivery_id", "is_fraudulent_chargeback", (F.col("risk_score") / 100).alias("fraud_probability"))
+
+    monkeypatch.setattr(order_queries, "current", counted)
+    monkeypatch.setattr(order_queries, "train_fraud_model", scored)
+    weekly = order_queries.fraud_model_weekly_auc(spark, sf0001, f"{tmp_path}/history").collect()
+    assert len(merged) == 1
+    assert sum(r.orders for r in weekly) == current(spark, sf0001).where("created_at IS NOT NULL").count()
